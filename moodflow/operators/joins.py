@@ -1,0 +1,30 @@
+"""Lookup joins with a checked broadcast.
+
+Lookups (token -> stem, stem -> vector, stem -> id) join a large token table to
+a dictionary. When the dictionary's row count is within a bound it is
+broadcast, which also avoids the skew of hot tokens (a handful of words make up
+a large share of all occurrences). Above the bound the join is left to a
+shuffle join, where adaptive execution splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dictionaries up to this many rows are broadcast. A 200-double vector row is
+# about 1.7 KB, so 200K vector rows are ~350 MB; id and stem rows are far smaller.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
+                small_rows: int | None = None,
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a dictionary ``small``, broadcasting it when its size is proven small.
+
+    ``small_rows`` may pass a known row count; otherwise ``small`` is counted
+    (callers pass checkpointed or written dictionaries, so counting is cheap).
+    """
+    n = small.count() if small_rows is None else small_rows
+    side = F.broadcast(small) if n <= max_broadcast_rows else small
+    return big.join(side, on, how)
