@@ -54,6 +54,28 @@ def rank_by_key(df: DataFrame, key: str, tiebreak: str, out_col: str = "pos",
     return ranked.drop("_bucket", "_offset")
 
 
+def rank_by_order(df: DataFrame, order: Sequence[Column], bucket: Column,
+                  out_col: str = "rank", limit: int | None = None) -> DataFrame:
+    """0-based place of each row under ``order``, computed per bucket.
+
+    ``bucket`` must be a coarsening of ``order`` (rows of a smaller bucket come
+    first), e.g. ``struct(-n, substring(word, 1, 2))`` for order (n desc, word).
+    The bucket table is small; rows are sorted only inside their bucket.
+    """
+    bucketed = df.withColumn("_bucket", bucket)
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    if limit is not None:
+        offsets = offsets.filter(F.col("_offset") < limit)
+    ranked = bucketed.join(F.broadcast(offsets), "_bucket")
+    inner = Window.partitionBy("_bucket").orderBy(*order)
+    ranked = ranked.withColumn(out_col, F.col("_offset") + F.row_number().over(inner) - 1)
+    if limit is not None:
+        ranked = ranked.filter(F.col(out_col) < limit)
+    return ranked.drop("_bucket", "_offset")
+
+
 def number_rows_in_storage_order(df: DataFrame, file_col: str, out_col: str) -> DataFrame:
     """Number rows 0.. in file order, then row order inside each file split.
 

@@ -80,13 +80,43 @@ def write_marker(spark: SparkSession, path: str) -> None:
     stream.close()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Equivalent to ``--py-files``: the package is zipped into the shared work
+    folder and added to the context, so Arrow tasks can import its kernels.
+    Skipped when the workers can already import it (installed package).
+    """
+    import importlib.util
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    if os.environ.get("MOODFLOW_INSTALLED") == "1":
+        _SHIPPED.add(app)
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("moodflow")
+    if spec is None or not spec.submodule_search_locations:
+        return
+    target = work_path(spark, "pyfiles", uuid.uuid4().hex[:12])
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local_target:
+        return
+    os.makedirs(local_target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local_target, "moodflow"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="moodflow")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def stable_key(*values: object) -> str:
     """A short stable key for naming restartable run folders."""
     import hashlib
 
     text = "|".join(str(v) for v in values)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
-
-
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
