@@ -141,25 +141,48 @@ def cnn_widths(params: dict) -> list[int]:
     return sorted(ks, key=lambda k: list(CNN_WIDTHS).index(k) if k in CNN_WIDTHS else k)
 
 
+def _stacked(params: dict, widths: list[int]) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """All filter slices as one (D, sum(k) * F) matrix and each width's first column."""
+    cols, starts, at = [], [], 0
+    for k in widths:
+        w = params[f"cnn.conv{k}.weight"][:, 0]  # (F, k, D)
+        starts.append((k, at))
+        for j in range(k):
+            cols.append(w[:, j, :].T)
+            at += w.shape[0]
+    return np.concatenate(cols, axis=1), starts
+
+
 def conv_pool(params: dict, emb: np.ndarray, tokens: np.ndarray):
-    """Max-pooled ReLU convolution features (n, widths*filters) and argmax positions."""
-    x = emb[tokens]  # (n, L, D)
-    n, length, _ = x.shape
+    """Max-pooled ReLU convolution features (n, widths*filters) and the backward cache.
+
+    Only the batch's distinct tokens are projected through the stacked filter
+    slices; window sums are read from a (channels, rows, positions) array so
+    the inner loops run along positions.
+    """
+    widths = cnn_widths(params)
+    stacked, starts = _stacked(params, widths)
+    uniq, inv = np.unique(tokens, return_inverse=True)
+    inv = inv.reshape(tokens.shape)
+    proj = np.ascontiguousarray((emb[uniq] @ stacked).T)  # (C, u)
+    q = proj[:, inv]  # (C, n, L)
+    _, n, length = q.shape
     feats, argmax = [], []
-    for k in cnn_widths(params):
-        w = params[f"cnn.conv{k}.weight"][:, 0]  # (F, k, D)
+    for k, at in starts:
         b = params[f"cnn.conv{k}.bias"]
+        nf = len(b)
         span = length - k + 1
         if span < 1:
             raise ValueError(f"sequence length {length} is shorter than width {k}")
-        z = np.broadcast_to(b, (n, span, len(b))).copy()
-        for j in range(k):
-            z += x[:, j:j + span, :] @ w[:, j, :].T
-        pos = z.argmax(axis=1)  # (n, F)
-        best = np.take_along_axis(z, pos[:, None, :], axis=1)[:, 0, :]
-        feats.append(np.maximum(best, 0.0))
-        argmax.append((k, pos, best))
-    return np.concatenate(feats, axis=1), (x, argmax)
+        z = q[at:at + nf, :, 0:span].copy()
+        for j in range(1, k):
+            z += q[at + j * nf:at + (j + 1) * nf, :, j:j + span]
+        z += b[:, None, None]
+        pos = z.argmax(axis=2)  # (F, n)
+        best = np.take_along_axis(z, pos[:, :, None], axis=2)[:, :, 0]
+        feats.append(np.maximum(best, 0.0).T)
+        argmax.append((k, at, pos.T, best.T))
+    return np.concatenate(feats, axis=1), (argmax, uniq, inv, stacked, starts)
 
 
 def cnn_forward(params: dict, emb: np.ndarray, tokens: np.ndarray, dropout: float = 0.0,
@@ -177,35 +200,58 @@ def cnn_forward(params: dict, emb: np.ndarray, tokens: np.ndarray, dropout: floa
 
 def cnn_backward(params: dict, emb: np.ndarray, tokens: np.ndarray, cache, p: np.ndarray,
                  y: np.ndarray, embedding_grad: bool = False) -> dict:
-    (x, argmax), feats, used, mask = cache
+    """Gradients of the mean loss; the winning window of each (row, filter) gets it all.
+
+    Window gradients are scattered onto (distinct token, channel) pairs once;
+    the filter gradients are then one product with those tokens' embeddings,
+    and the embedding gradient one product with the stacked filters.
+    """
+    (argmax, uniq, inv, stacked, starts), feats, used, mask = cache
     n = len(y)
     dz = ((p - y) / n)[:, None]
     grads = {"cnn.out.weight": dz.T @ used, "cnn.out.bias": dz.sum(0)}
     dfeat = dz @ params["cnn.out.weight"]
     if mask is not None:
         dfeat = dfeat * mask
-    d_emb = np.zeros_like(emb) if embedding_grad else None
     rows = np.arange(n)[:, None]
+    n_chan = stacked.shape[1]
+    lin, vals = [], []
     col = 0
-    for k, pos, best in argmax:
-        w = params[f"cnn.conv{k}.weight"][:, 0]
-        nf = w.shape[0]
+    for k, at, pos, best in argmax:
+        nf = pos.shape[1]
         g = dfeat[:, col:col + nf] * (best > 0)
         col += nf
         grads[f"cnn.conv{k}.bias"] = g.sum(0)
-        dw = np.zeros_like(w)
         for j in range(k):
-            xs = x[rows, pos + j, :]  # (n, F, D)
-            dw[:, j, :] = np.einsum("nf,nfd->fd", g, xs)
-            if embedding_grad:
-                toks = tokens[rows, pos + j]  # (n, F)
-                np.add.at(d_emb, toks.ravel(), (g[:, :, None] * w[None, :, j, :]).reshape(-1, w.shape[2]))
-        grads[f"cnn.conv{k}.weight"] = dw[:, None]
+            local = inv[rows, pos + j]  # (n, F): distinct-token index at the window's j-th place
+            chan = at + j * nf + np.arange(nf)
+            lin.append((local * n_chan + chan[None, :]).ravel())
+            vals.append(g.ravel())
+    acc = np.bincount(np.concatenate(lin), weights=np.concatenate(vals),
+                      minlength=len(uniq) * n_chan).reshape(len(uniq), n_chan)
+    d_stacked = emb[uniq].T @ acc  # (D, C)
+    for k in cnn_widths(params):
+        w = params[f"cnn.conv{k}.weight"]
+        nf = w.shape[0]
+        at = dict(starts)[k]
+        dw = np.empty_like(w)
+        for j in range(k):
+            dw[:, 0, j, :] = d_stacked[:, at + j * nf:at + (j + 1) * nf].T
+        grads[f"cnn.conv{k}.weight"] = dw
     if embedding_grad:
+        d_emb = np.zeros_like(emb)
+        d_emb[uniq] = acc @ stacked.T
         grads["cnn.embedding"] = d_emb
     return grads
 
 
+def predict_in_chunks(forward, x: np.ndarray, rows: int = 512) -> np.ndarray:
+    """Apply ``forward`` (x -> probabilities) to row chunks to bound memory."""
+    if len(x) == 0:
+        return np.zeros(0)
+    return np.concatenate([forward(x[i:i + rows]) for i in range(0, len(x), rows)])
+
+
 # ---------------------------------------------------------------------------
 # Adam
 
