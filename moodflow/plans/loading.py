@@ -138,3 +138,154 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_late_posts(spark: SparkSession, data_dir: str, delay_hours: int = 24) -> DataFrame:
     return posts_reports.flag_late(common.posts(spark, data_dir), delay_hours)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+
+LABELLED = "polarity IN (0, 4) AND tweet IS NOT NULL"
+SHUFFLE_ORDER = "md5('42:' || CAST(line_no AS VARCHAR)), line_no"
+
+NON_NEUTRAL_ROWS_SQL = """
+SELECT * FROM posts WHERE polarity IS NOT NULL AND polarity <> 2
+"""
+
+BINARY_LABELS_SQL = """
+SELECT line_no, polarity, CAST(floor(polarity / 4.0) AS INTEGER) AS label
+FROM posts WHERE polarity IS NOT NULL AND polarity <> 2
+"""
+
+LABELED_TEXT_SQL = """
+SELECT line_no AS row_id, CAST(floor(polarity / 4.0) AS INTEGER) AS label, tweet AS text
+FROM posts WHERE polarity IS NOT NULL AND polarity <> 2
+"""
+
+SEEDED_ORDER_SQL = f"""
+SELECT line_no AS row_id, row_number() OVER (ORDER BY {SHUFFLE_ORDER}) - 1 AS pos
+FROM posts WHERE {LABELLED}
+"""
+
+TRAIN_VAL_CUT_SQL = f"""
+WITH o AS (
+  SELECT line_no, polarity, tweet, row_number() OVER (ORDER BY {SHUFFLE_ORDER}) - 1 AS pos
+  FROM posts WHERE {LABELLED})
+SELECT line_no AS row_id, CAST(polarity / 4 AS INTEGER) AS label, tweet AS text,
+       CASE WHEN pos < 8000 THEN 'val' ELSE 'train' END AS split
+FROM o WHERE pos < 33000
+"""
+
+LABELLED_SPLITS_SQL = TRAIN_VAL_CUT_SQL + f"""
+UNION ALL
+SELECT line_no AS row_id, CAST(polarity / 4 AS INTEGER) AS label, tweet AS text, 'test' AS split
+FROM test_posts WHERE {LABELLED}
+"""
+
+SPLIT_LABEL_COUNTS_SQL = f"""
+WITH d AS ({LABELLED_SPLITS_SQL})
+SELECT split, label, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM d GROUP BY split, label
+"""
+
+EPOCH_BATCHES_SQL = f"""
+WITH d AS ({LABELLED_SPLITS_SQL}), t AS (SELECT row_id FROM d WHERE split = 'train'),
+e AS (SELECT t.row_id, g.epoch FROM t, (SELECT range AS epoch FROM range(3)) g)
+SELECT CAST(epoch AS INTEGER) AS epoch, row_id,
+       (row_number() OVER (PARTITION BY epoch
+          ORDER BY md5('42:' || CAST(epoch AS VARCHAR) || ':' || CAST(row_id AS VARCHAR)), row_id) - 1)
+         // 128 AS batch_id
+FROM e
+"""
+
+FIRST_LINE_PER_ID_SQL = """
+SELECT line_no, polarity, id, date, query, "user", tweet FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_no) AS r
+  FROM posts WHERE id IS NOT NULL) WHERE r = 1
+"""
+
+CONFLICTING_LABELS_SQL = """
+SELECT id, list_sort(list_distinct(list(polarity))) AS polarities, count(*) AS n_lines,
+       min(line_no) AS first_line
+FROM posts WHERE id IS NOT NULL GROUP BY id
+HAVING count(DISTINCT polarity) >= 2
+"""
+
+LAST_LINE_PER_WORD_SQL = """
+WITH w AS (
+  SELECT line_no, regexp_replace(line, '[ \\t\\r]+$', '') AS t FROM vector_lines)
+SELECT regexp_extract(t, '^([^ \\t]*)', 1) AS word, max(line_no) AS word_id
+FROM w WHERE length(t) > 0 GROUP BY 1
+"""
+
+TOP_AUTHORS_SQL = """
+WITH u AS (
+  SELECT "user", count(*) AS n, count(DISTINCT id) AS distinct_ids,
+         count(*) FILTER (WHERE polarity = 4) AS pos, count(*) FILTER (WHERE polarity = 0) AS neg
+  FROM posts WHERE "user" IS NOT NULL GROUP BY "user"),
+tot AS (SELECT sum(n) AS total FROM u)
+SELECT "user", n, distinct_ids, pos, neg, n / total AS share,
+       CAST(row_number() OVER (ORDER BY n DESC, "user") AS INTEGER) AS rank
+FROM u, tot ORDER BY n DESC, "user" LIMIT 20
+"""
+
+AUTHOR_POSITIVE_SHARE_SQL = """
+WITH r AS (
+  SELECT DISTINCT "user", id, polarity, tweet FROM posts
+  WHERE "user" IS NOT NULL AND polarity IN (0, 4) AND id IS NOT NULL
+  UNION ALL
+  SELECT "user", id, polarity, tweet FROM posts
+  WHERE "user" IS NOT NULL AND polarity IN (0, 4) AND id IS NULL)
+SELECT "user", count(*) AS n, count(*) FILTER (WHERE polarity = 4) AS pos,
+       count(*) FILTER (WHERE polarity = 4) / count(*) AS pos_share
+FROM r GROUP BY "user"
+"""
+
+POST_DATE_PATTERN = (
+    "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+    "[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} PDT [0-9]{4}$")
+
+DAILY_POLARITY_SQL = f"""
+WITH d AS (
+  SELECT CAST(try_strptime(date, '%a %b %d %H:%M:%S PDT %Y') AS DATE) AS day, polarity
+  FROM posts WHERE regexp_full_match(date, '{POST_DATE_PATTERN}'))
+SELECT day, count(*) FILTER (WHERE polarity = 4) AS pos, count(*) FILTER (WHERE polarity = 0) AS neg,
+       count(*) FILTER (WHERE polarity = 2) AS neutral,
+       count(*) FILTER (WHERE polarity IS NULL OR polarity NOT IN (0, 2, 4)) AS other,
+       CASE WHEN count(*) FILTER (WHERE polarity IN (0, 4)) > 0
+            THEN count(*) FILTER (WHERE polarity = 4) / count(*) FILTER (WHERE polarity IN (0, 4))
+       END AS pos_share
+FROM d WHERE day IS NOT NULL GROUP BY day
+"""
+
+LATE_POSTS_SQL = f"""
+WITH d AS (
+  SELECT line_no, try_strptime(date, '%a %b %d %H:%M:%S PDT %Y') + INTERVAL 7 HOUR AS ts
+  FROM posts WHERE regexp_full_match(date, '{POST_DATE_PATTERN}')),
+s AS (
+  SELECT line_no, ts, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING
+                                     AND 1 PRECEDING) AS seen
+  FROM d WHERE ts IS NOT NULL)
+SELECT line_no, ts, seen, CAST(epoch(seen) - epoch(ts) AS BIGINT) AS lag_seconds
+FROM s WHERE ts < seen - INTERVAL 24 HOUR
+"""
+
+MAJORITY_CLASS_SQL = f"""
+WITH d AS ({LABELLED_SPLITS_SQL}),
+m AS (SELECT CASE WHEN count(*) FILTER (WHERE label = 1) >= count(*) FILTER (WHERE label = 0)
+                  THEN 1 ELSE 0 END AS predicted FROM d WHERE split = 'train'),
+c AS (
+  SELECT split, m.predicted,
+         count(*) FILTER (WHERE m.predicted = 1 AND label = 1) AS tp,
+         count(*) FILTER (WHERE m.predicted = 1 AND label = 0) AS fp,
+         count(*) FILTER (WHERE m.predicted = 0 AND label = 1) AS fn,
+         count(*) FILTER (WHERE m.predicted = 0 AND label = 0) AS tn
+  FROM d, m GROUP BY split, m.predicted),
+r AS (
+  SELECT split, predicted, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM c)
+SELECT split, predicted, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+            ELSE 0 END AS f1
+FROM r
+"""
