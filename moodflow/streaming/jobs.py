@@ -44,6 +44,17 @@ def _batch_folder(out_dir: str, batch_id: int) -> str:
     return f"{out_dir}/batch_id={batch_id}"
 
 
+def _written_stems(spark: SparkSession, tokens: DataFrame, out_dir: str, batch_id: int
+                   ) -> DataFrame:
+    """The micro-batch's stem dictionary, written beside the sink and read back.
+
+    Writing it keeps the stemming expressions out of the join's plan.
+    """
+    path = f"{out_dir}_stems/batch_id={batch_id}"
+    stem_dictionary(tokens).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     """All micro-batch outputs of a foreachBatch sink (with their ``batch_id``)."""
     return spark.read.parquet(out_dir)
@@ -61,7 +72,7 @@ def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, vect
         posts = batch.select("line_no", F.col("tweet").alias("text")).persist()
         cleaned = clean_rows(posts, ["line_no"])
         tokens = token_rows(cleaned, ["line_no"])
-        stems = stem_dictionary(tokens)
+        stems = _written_stems(spark, tokens, out_dir, batch_id)
         stemmed = tokens.join(stems, "token", "left")
         pooled = feat.mean_pool(stemmed, cleaned, vectors, ["line_no"], dim, vector_rows)
         every = posts.select("line_no").join(pooled, "line_no", "left")
@@ -171,7 +182,7 @@ def stem_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(is_labelled()).select("line_no", F.col("tweet").alias("text"))
         tokens = token_rows(clean_rows(rows, ["line_no"]), ["line_no"]).persist()
-        stems = stem_dictionary(tokens)
+        stems = _written_stems(spark, tokens, out_dir, batch_id)
         stemmed = tokens.join(stems, "token", "left")
         occurrences = stemmed.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
         docs = stemmed.select("line_no", "stem").distinct().groupBy("stem").agg(
