@@ -153,19 +153,8 @@ def _stacked(params: dict, widths: list[int]) -> tuple[np.ndarray, list[tuple[in
     return np.concatenate(cols, axis=1), starts
 
 
-def conv_pool(params: dict, emb: np.ndarray, tokens: np.ndarray):
-    """Max-pooled ReLU convolution features (n, widths*filters) and the backward cache.
-
-    Only the batch's distinct tokens are projected through the stacked filter
-    slices; window sums are read from a (channels, rows, positions) array so
-    the inner loops run along positions.
-    """
-    widths = cnn_widths(params)
-    stacked, starts = _stacked(params, widths)
-    uniq, inv = np.unique(tokens, return_inverse=True)
-    inv = inv.reshape(tokens.shape)
-    proj = np.ascontiguousarray((emb[uniq] @ stacked).T)  # (C, u)
-    q = proj[:, inv]  # (C, n, L)
+def pool_projections(params: dict, q: np.ndarray, starts: list[tuple[int, int]]):
+    """Window sums, ReLU and max over positions from projections q of shape (C, n, L)."""
     _, n, length = q.shape
     feats, argmax = [], []
     for k, at in starts:
@@ -182,6 +171,28 @@ def conv_pool(params: dict, emb: np.ndarray, tokens: np.ndarray):
         best = np.take_along_axis(z, pos[:, :, None], axis=2)[:, :, 0]
         feats.append(np.maximum(best, 0.0).T)
         argmax.append((k, at, pos.T, best.T))
+    return feats, argmax
+
+
+def stacked_filters(params: dict) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """(D, C) stacked filter slices of all widths and each width's first channel."""
+    return _stacked(params, cnn_widths(params))
+
+
+def conv_pool(params: dict, emb: np.ndarray, tokens: np.ndarray):
+    """Max-pooled ReLU convolution features (n, widths*filters) and the backward cache.
+
+    Only the batch's distinct tokens are projected through the stacked filter
+    slices; window sums are read from a (channels, rows, positions) array so
+    the inner loops run along positions.
+    """
+    widths = cnn_widths(params)
+    stacked, starts = _stacked(params, widths)
+    uniq, inv = np.unique(tokens, return_inverse=True)
+    inv = inv.reshape(tokens.shape)
+    proj = np.ascontiguousarray((emb[uniq] @ stacked).T)  # (C, u)
+    q = proj[:, inv]  # (C, n, L)
+    feats, argmax = pool_projections(params, q, starts)
     return np.concatenate(feats, axis=1), (argmax, uniq, inv, stacked, starts)
 
 

@@ -3,9 +3,10 @@
 Weights are small and of fixed size, so they are broadcast. The convolutional
 model also needs the embedding table (V + 2 rows); it is broadcast only when
 its size is within ``MAX_EMBEDDING_VALUES``. Above that bound the features are
-computed relationally: token positions join a per-token projection table
-(one row per token id, the dot products of its vector with every filter
-slice), and each row's windows are summed from its 40 projected positions.
+computed relationally (``cnn_outputs_relational``): token positions join a
+per-token projection table (one row per token id, the dot products of its
+vector with every filter slice), and each row's windows are summed from its
+projected positions.
 """
 
 from __future__ import annotations
@@ -146,3 +147,97 @@ def cnn_outputs(spark: SparkSession, df: DataFrame, params: dict, emb: np.ndarra
 def predicted(probability: str = "probability", threshold: float = 0.5) -> F.Column:
     """1 when the probability is strictly above the threshold, else 0 (null stays null)."""
     return (F.col(probability) > F.lit(threshold)).cast("int")
+
+
+def token_projections(spark: SparkSession, table: DataFrame, params: dict) -> DataFrame:
+    """(token_id, proj): each embedding row times every filter slice (C channels).
+
+    Computed in Arrow batches over the table with the broadcast filters (the
+    filters are fixed-size; the table is never collected).
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(params)
+    schema = T.StructType([T.StructField("token_id", T.IntegerType()),
+                           T.StructField("proj", T.ArrayType(T.DoubleType()))])
+    arrow_schema = pa.schema([("token_id", pa.int32()), ("proj", pa.list_(pa.float64()))])
+
+    def project(batches):
+        stacked, _ = nn.stacked_filters(shared.value)
+        for batch in batches:
+            n = batch.num_rows
+            vec = _matrix(batch.column("vector"), n)
+            out = vec @ stacked if n else np.zeros((0, stacked.shape[1]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("token_id").cast(pa.int32()),
+                 pa.array([list(map(float, r)) for r in out], pa.list_(pa.float64()))],
+                schema=arrow_schema)
+
+    return table.select("token_id", "vector").mapInArrow(project, schema)
+
+
+def cnn_outputs_relational(spark: SparkSession, df: DataFrame, params: dict, table: DataFrame,
+                           keys: Sequence[str], output: str = "probability",
+                           tokens: str = "token_ids") -> DataFrame:
+    """CNN features or probabilities without broadcasting the embedding table.
+
+    Token positions join the per-token projection table (a shuffle join; the
+    padding and unknown ids, the hottest keys, are few rows and go through a
+    broadcast join instead), and each row's projected positions are regrouped
+    (at most the sequence length per row) and pooled in Arrow batches.
+    """
+    ship_package(spark)
+    proj = token_projections(spark, table, params)
+    special_ids = table.filter(F.col("kind").isin("unk", "pad")).select("token_id")
+    special = proj.join(special_ids, "token_id", "left_semi")
+    regular = proj.join(special_ids, "token_id", "left_anti")
+    cells = df.filter(F.col(tokens).isNotNull()).select(
+        *keys, F.posexplode(tokens).alias("pos", "token_id"))
+    hot = cells.join(F.broadcast(special), "token_id")
+    rest = cells.join(regular, "token_id")
+    joined = hot.unionByName(rest)
+    grouped = joined.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "proj"))).alias("_cells"))
+    rows = grouped.select(*keys, F.transform("_cells", lambda c: c["proj"]).alias("_proj"))
+    shared = spark.sparkContext.broadcast(params)
+    if output == "features":
+        extra = [T.StructField("features", T.ArrayType(T.DoubleType()))]
+    else:
+        extra = [T.StructField("probability", T.DoubleType())]
+    schema = _out_schema(df, keys, extra)
+    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+
+    def pool(batches):
+        p = shared.value
+        _, starts = nn.stacked_filters(p)
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            cells_col = batch.column("_proj")
+            length = len(cells_col[0].as_py())
+            flat = cells_col.flatten().flatten().to_numpy(zero_copy_only=False)
+            q = np.asarray(flat, dtype=np.float64).reshape(n, length, -1).transpose(2, 0, 1)
+            feats, _ = nn.pool_projections(p, np.ascontiguousarray(q), starts)
+            feats = np.concatenate(feats, axis=1)
+            arrays = [batch.column(k) for k in keys]
+            if output == "features":
+                arrays.append(pa.array([list(map(float, r)) for r in feats],
+                                       pa.list_(pa.float64())))
+            else:
+                z = feats @ p["cnn.out.weight"].T + p["cnn.out.bias"]
+                arrays.append(pa.array(nn.sigmoid(z[:, 0]), pa.float64()))
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    scored = rows.mapInArrow(pool, schema)
+    nulls = df.filter(F.col(tokens).isNull()).select(
+        *keys, F.lit(None).cast(extra[0].dataType).alias(extra[0].name))
+    return scored.unionByName(nulls)
+
+
+def cnn_outputs_for_table(spark: SparkSession, df: DataFrame, params: dict, table: DataFrame,
+                          keys: Sequence[str], output: str = "probability",
+                          tokens: str = "token_ids") -> DataFrame:
+    """Broadcast route when the embedding table is within the bound, else the relational one."""
+    if embedding_fits(table):
+        return cnn_outputs(spark, df, params, embedding_matrix(table), keys, output, tokens)
+    return cnn_outputs_relational(spark, df, params, table, keys, output, tokens)

@@ -93,18 +93,18 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cnn_inputs(spark: SparkSession, data_dir: str):
     seqs, vocab = fplans.build_sequence_features(spark, data_dir)
     params = load_tensors(common.model_weights(spark, data_dir), "cnn")
-    emb = sc.embedding_matrix(vocab.table)
-    return seqs, params, emb
+    return seqs, params, vocab.table
 
 
 def conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs, params, emb = _cnn_inputs(spark, data_dir)
-    return sc.cnn_outputs(spark, seqs, params, emb, ["row_id", "split"], output="features")
+    seqs, params, table = _cnn_inputs(spark, data_dir)
+    return sc.cnn_outputs_for_table(spark, seqs, params, table, ["row_id", "split"],
+                                    output="features")
 
 
 def cnn_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    seqs, params, emb = _cnn_inputs(spark, data_dir)
-    return sc.cnn_outputs(spark, seqs, params, emb, ["row_id", "split"])
+    seqs, params, table = _cnn_inputs(spark, data_dir)
+    return sc.cnn_outputs_for_table(spark, seqs, params, table, ["row_id", "split"])
 
 
 # ---------------------------------------------------------------------------
@@ -136,7 +136,6 @@ def score_posts_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
                                  feat.PAD_LENGTH, vocab.size)
     every = posts.select("line_no").join(seqs, "line_no", "left")
     params = load_tensors(common.model_weights(spark, data_dir), "cnn")
-    emb = sc.embedding_matrix(vocab.table)
-    probs = sc.cnn_outputs(spark, every, params, emb, ["line_no"])
+    probs = sc.cnn_outputs_for_table(spark, every, params, vocab.table, ["line_no"])
     out = probs.withColumn("predicted", sc.predicted())
     return common.materialize(spark, out, "predictions_cnn")

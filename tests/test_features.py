@@ -97,3 +97,31 @@ def test_split_is_exact_and_disjoint(spark):
     assert len({r["row_id"] for r in cut}) == 150
     small = common.split_train_val(posts.limit(120), n_train=100, n_val=50).collect()
     assert [r["split"] for r in small].count("val") == 50
+
+
+def test_cnn_routes_agree(spark):
+    import numpy as np
+
+    from moodflow.operators import nn
+    from moodflow.operators import scoring as sc
+
+    rng = np.random.default_rng(3)
+    shapes, fan = nn.cnn_shapes(4, (1, 2, 3), 2)
+    params = nn.init_uniform(rng, shapes, fan)
+    emb = rng.normal(size=(6, 4))
+    emb[5] = 0.0
+    table = spark.createDataFrame(
+        [(i, None if i >= 4 else f"w{i}", "pad" if i == 5 else ("unk" if i == 4 else "word"),
+          [float(x) for x in emb[i]]) for i in range(6)],
+        "token_id int, word string, kind string, vector array<double>")
+    seqs = spark.createDataFrame(
+        [(i, [int(t) for t in rng.integers(0, 6, size=7)]) for i in range(20)] + [(99, None)],
+        "row_id long, token_ids array<int>")
+    a = {r["row_id"]: r["probability"] for r in
+         sc.cnn_outputs(spark, seqs, params, emb, ["row_id"]).collect()}
+    b = {r["row_id"]: r["probability"] for r in
+         sc.cnn_outputs_relational(spark, seqs, params, table, ["row_id"]).collect()}
+    assert a.keys() == b.keys() and a[99] is None and b[99] is None
+    for k in a:
+        if a[k] is not None:
+            assert abs(a[k] - b[k]) < 1e-12
