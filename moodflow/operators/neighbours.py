@@ -5,10 +5,9 @@ to the executors as one broadcast matrix whose size is checked first. Query
 words are scored in Arrow batches with one matrix product per batch, and only
 the top k per word leave the task. No pair table is ever materialised.
 
-Above the broadcast bound the candidates are cut into blocks: each query batch
-is scored against one block per task (query rows are replicated once per
-block, not per candidate), each task keeps its own top k, and a final
-per-word ranking merges the blocks.
+Above the broadcast bound both sides are cut into bounded blocks and every
+(query block, candidate block) pair is scored in one group; each group keeps
+its own top k and a final per-word ranking merges them.
 """
 
 from __future__ import annotations
@@ -101,13 +100,26 @@ def nearest_words(spark: SparkSession, queries: DataFrame, candidates: DataFrame
 
 
 def _blocked_nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Block route for candidate tables too large to broadcast."""
-    n_blocks = max(1, -(-candidates.count() // BLOCK_ROWS))
-    cand = candidates.select("word", "vector").withColumn(
-        "_block", F.pmod(F.xxhash64("word"), F.lit(n_blocks))).withColumn("_side", F.lit(1))
-    qry = queries.select("word", "vector").withColumn(
-        "_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).withColumn(
-        "_side", F.lit(0))
+    """Block route for candidate tables too large to broadcast.
+
+    Queries and candidates are each hashed into blocks of at most ``BLOCK_ROWS``;
+    every (query block, candidate block) pair is one group holding one block of
+    each side (rows are replicated once per block of the other side, never per
+    pair), each group keeps its own top k per query word, and a final ranking
+    per word merges the groups.
+    """
+    n_cand = max(1, -(-candidates.count() // BLOCK_ROWS))
+    n_query = max(1, -(-queries.count() // BLOCK_ROWS))
+    cand = candidates.select(
+        "word", "vector",
+        F.pmod(F.xxhash64("word"), F.lit(n_cand)).alias("_cblock"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query - 1).cast("long"))).alias("_qblock"),
+        F.lit(1).alias("_side"))
+    qry = queries.select(
+        "word", "vector",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cand - 1).cast("long"))).alias("_cblock"),
+        F.pmod(F.xxhash64("word"), F.lit(n_query)).alias("_qblock"),
+        F.lit(0).alias("_side"))
     both = cand.unionByName(qry)
     partial_schema = "word string, rank int, neighbour string, cosine double"
 
@@ -121,7 +133,7 @@ def _blocked_nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataF
         w, r, n, cs = _top_k(list(q["word"]), qm, words, mat, k)
         return pd.DataFrame({"word": w, "rank": r, "neighbour": n, "cosine": cs})
 
-    partial = both.groupBy("_block").applyInPandas(per_block, partial_schema)
+    partial = both.groupBy("_qblock", "_cblock").applyInPandas(per_block, partial_schema)
     w = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("neighbour").asc())
     return partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(
         F.col("rank") <= k)

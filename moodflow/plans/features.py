@@ -23,7 +23,6 @@ from moodflow.plans import common
 
 PAD_LENGTH = feat.PAD_LENGTH
 DATASET_KEYS = ["split", "row_id", "label"]
-POST_KEYS = ["line_no", "polarity"]
 
 
 # ---------------------------------------------------------------------------
