@@ -1,7 +1,7 @@
 """Porter (1980) suffix stripping as staged Spark expressions.
 
-The stemmer follows the published algorithm with the extensions of the common
-"NLTK" default mode: words of two letters or fewer are unchanged, a small table
+The stemmer follows the published algorithm with the extensions of the default
+mode of the most widely used implementation: words of two letters or fewer are unchanged, a small table
 of irregular words, ``-ies``/``-ied`` on four-letter words become ``-ie``, ``y``
 turns into ``i`` only after a consonant that is not the first letter, step 2
 also handles ``alli`` (first, then re-run), ``bli``, ``fulli`` and ``logi``, and

@@ -139,3 +139,17 @@ def score_posts_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     probs = sc.cnn_outputs_for_table(spark, every, params, vocab.table, ["line_no"])
     out = probs.withColumn("predicted", sc.predicted())
     return common.materialize(spark, out, "predictions_cnn")
+
+
+def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Reliability of the fixed perceptron per split: rows grouped into equal-width
+    probability bins, with the mean predicted probability beside the observed
+    positive share, to see whether a 0.5 cut sits where it should."""
+    scored = _mlp_scored(spark, data_dir)
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    agg = scored.groupBy("split", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_share"))
+    return agg.select("split", "bin", (F.col("bin") / bins).alias("lower"),
+                      ((F.col("bin") + 1) / bins).alias("upper"), "n", "mean_probability",
+                      "positive_share")

@@ -5,7 +5,7 @@ Each statement lives beside its job; this table only names them.
 
 from moodflow.plans import loading
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_RESULT_SQL: dict[str, str] = {
     "drop_neutral": loading.NON_NEUTRAL_ROWS_SQL,
     "binarize_labels": loading.BINARY_LABELS_SQL,
     "select_labeled": loading.LABELED_TEXT_SQL,

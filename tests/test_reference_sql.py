@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from moodflow.plans import loading
-from moodflow.plans.sql import ORACLE_SQL
+from moodflow.plans.sql import EXPECTED_RESULT_SQL
 
 JOBS = {
     "drop_neutral": loading.drop_neutral,
@@ -59,7 +59,7 @@ def _rows(cols, rows):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, folder_name, name):
     folder = os.path.join(data_root, folder_name)
-    cols, expected = _duck(folder, ORACLE_SQL[name])
+    cols, expected = _duck(folder, EXPECTED_RESULT_SQL[name])
     df = JOBS[name](spark, folder).select(*cols)
     got = [tuple(r) for r in df.collect()]
     assert _rows(cols, got) == _rows(cols, expected)
@@ -69,6 +69,6 @@ def test_majority_baseline_matches_reference_sql(spark, data_root):
     from moodflow.plans import scoring
 
     folder = os.path.join(data_root, "sf0.01")
-    cols, expected = _duck(folder, ORACLE_SQL["majority_baseline"])
+    cols, expected = _duck(folder, EXPECTED_RESULT_SQL["majority_baseline"])
     got = [tuple(r) for r in scoring.majority_baseline(spark, folder).select(*cols).collect()]
     assert _rows(cols, got) == _rows(cols, expected)
