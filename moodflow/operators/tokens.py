@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.stem import with_porter_stem
-from moodflow.functions.text import clean_text, split_tokens
+from moodflow.functions.text import split_tokens, with_clean_text
 from moodflow.operators.joins import lookup_join
 
 
 def clean_rows(df: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
     """(keys..., clean, tokens, n_tokens); null text gives nulls."""
-    clean = clean_text(F.col(text_col))
-    out = df.select(*keys, clean.alias("clean"))
+    out = with_clean_text(df.select(*keys, F.col(text_col).alias("_text")), "_text").select(
+        *keys, "clean")
     tokens = F.when(F.col("clean").isNotNull(), split_tokens("clean"))
     return out.select(*keys, "clean", tokens.alias("tokens"),
                       F.size(tokens).alias("n_tokens")).withColumn(

@@ -51,7 +51,8 @@ def tag_elongation(spark, data_dir):
 
 
 def tag_social_text(spark, data_dir):
-    return _rule(spark, data_dir, rules.tag_social_text)
+    posts = common.posts(spark, data_dir).select("line_no", "tweet")
+    return rules.with_clean_text(posts, "tweet", "text", tag_only=True).select("line_no", "text")
 
 
 def expand_contractions(spark, data_dir):
@@ -93,11 +94,10 @@ def preview_cleaning(spark: SparkSession, data_dir: str, n: int = 25,
     keyed = labelled.withColumn("_key", seeded_hash(seed, "line_no"))
     ranked = rank_by_key(keyed, "_key", "line_no", out_col="_place",
                          limit=n_val + min(n, n_train))
-    head = ranked.filter(F.col("_place") >= n_val)
-    return head.select(
+    head = ranked.filter(F.col("_place") >= n_val).select(
         (F.col("_place") - n_val).cast("int").alias("pos"),
-        F.col("line_no").alias("row_id"), F.col("tweet").alias("text"),
-        rules.clean_text(F.col("tweet")).alias("clean"))
+        F.col("line_no").alias("row_id"), F.col("tweet").alias("text"))
+    return rules.with_clean_text(head, "text", "clean")
 
 
 def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of posts whose cleaned text is identical and not empty."""
     posts = common.posts(spark, data_dir).filter(F.col("tweet").isNotNull())
-    cleaned = posts.select("line_no", "id", "user", "polarity",
-                           rules.clean_text(F.col("tweet")).alias("clean"))
+    cleaned = rules.with_clean_text(posts.select("line_no", "id", "user", "polarity", "tweet"),
+                                    "tweet", "clean")
     groups = cleaned.filter(F.col("clean") != "").groupBy("clean").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("id").alias("n_ids"),
