@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +27,18 @@ def mean_pool(stemmed: DataFrame, cleaned: DataFrame, vectors: DataFrame, keys:
 
     Only hits are joined and summed (misses add zeros), then the sum is divided
     by the text's full token count, so misses still count in the divisor. The
-    per-text sum is a partial-aggregated vector sum, so only one vector per
-    text crosses the shuffle.
+    vectors are joined as ``dim`` plain columns and summed with one ``sum`` per
+    dimension: a code-generated hash aggregate with partial aggregation, so
+    only one row of sums per text crosses the shuffle.
     """
-    v = vectors.select(F.col("word").alias("stem"), F.col("vector").alias("_vec"))
+    v = vectors.select(F.col("word").alias("stem"),
+                       *[F.col("vector")[i].alias(f"_v{i}") for i in range(dim)])
     hits = lookup_join(stemmed.select(*keys, "stem"), v, "stem", "inner", small_rows=vector_rows)
-    sums = hits.groupBy(*keys).agg(Summarizer.sum(array_to_vector("_vec")).alias("_sum"))
+    sums = hits.groupBy(*keys).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(dim)])
     base = cleaned.filter(F.col("n_tokens").isNotNull()).select(*keys, "n_tokens")
     pooled = base.join(sums, list(keys), "left")
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    features = F.when(F.col("_sum").isNull(), zeros).otherwise(
-        F.transform(vector_to_array("_sum"), lambda x: x / F.col("n_tokens")))
+    n = F.col("n_tokens")
+    features = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / n for i in range(dim)])
     return pooled.select(*keys, features.alias("features"))
 
 
@@ -76,3 +75,89 @@ def embed_sequences(sequences: DataFrame, table: DataFrame, keys: Sequence[str],
     t = table.select("token_id", "vector")
     return lookup_join(exploded, t, "token_id", "left", small_rows=table_rows).select(
         *keys, F.col("pos").cast("int").alias("pos"), "token_id", "vector")
+
+
+# Hit tables (token -> vector) up to this many numbers are broadcast for pooling.
+MAX_POOL_BROADCAST_VALUES = 40_000_000
+POOL_CHUNK_TOKENS = 20_000
+
+
+def hit_vectors(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(token, vector) for every distinct token whose stem has a vector."""
+    v = vectors.select(F.col("word").alias("stem"), "vector")
+    return dictionary.join(v, "stem").select("token", "vector")
+
+
+def mean_pool_arrow(spark, cleaned: DataFrame, hits: DataFrame, keys: Sequence[str], dim: int
+                    ) -> DataFrame:
+    """Mean pooling as one map-only pass over the cleaned table.
+
+    The (token -> vector) table of hits is broadcast (its size is checked by
+    ``mean_pool_auto``); each Arrow batch looks its tokens up with a vectorised
+    ``index_in``, sums each text's vectors in bounded chunks and divides by the
+    token count. No token rows are exploded or shuffled.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import types as T
+
+    from moodflow.session import ship_package
+
+    ship_package(spark)
+    rows = hits.collect()
+    words = pa.array([r["token"] for r in rows], pa.string())
+    mat = np.zeros((len(rows) + 1, dim))  # last row: zeros for misses
+    for i, r in enumerate(rows):
+        mat[i] = r["vector"]
+    shared = spark.sparkContext.broadcast((words, mat))
+    fields = [cleaned.schema[k] for k in keys]
+    schema = T.StructType(fields + [T.StructField("features", T.ArrayType(T.DoubleType()))])
+
+    def pool(batches):
+        table_words, table = shared.value
+        miss = len(table) - 1
+        for batch in batches:
+            n = batch.num_rows
+            tokens = batch.column("tokens")
+            valid = np.asarray(tokens.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+            counts = np.asarray(pc.fill_null(pc.list_value_length(tokens), 0)
+                                .to_numpy(zero_copy_only=False), dtype=np.int64)
+            flat = tokens.flatten()
+            idx = pc.fill_null(pc.index_in(flat, value_set=table_words), miss)
+            idx = np.asarray(idx.to_numpy(zero_copy_only=False), dtype=np.int64)
+            sums = np.zeros((n, dim))
+            row_of = np.repeat(np.arange(n), counts)
+            for start in range(0, len(idx), POOL_CHUNK_TOKENS):
+                part = slice(start, start + POOL_CHUNK_TOKENS)
+                _accumulate(sums, row_of[part], table[idx[part]])
+            feats = sums / np.maximum(counts, 1)[:, None]
+            out = pa.array([list(map(float, f)) if ok else None for f, ok in zip(feats, valid)],
+                           pa.list_(pa.float64()))
+            arrays = [batch.column(k) for k in keys] + [out]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "features"])
+
+    return cleaned.filter(F.col("tokens").isNotNull()).select(*keys, "tokens").mapInArrow(
+        pool, schema)
+
+
+def _accumulate(sums, rows, values):
+    """sums[rows[i]] += values[i], with rows non-decreasing (tokens of a text are adjacent)."""
+    import numpy as np
+
+    if len(rows) == 0:
+        return
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
+    sums[rows[starts]] += np.add.reduceat(values, starts, axis=0)
+
+
+def mean_pool_auto(spark, stemmed: DataFrame, cleaned: DataFrame, dictionary: DataFrame,
+                   vectors: DataFrame, keys: Sequence[str], dim: int,
+                   vector_rows: int | None = None) -> DataFrame:
+    """Mean pooling through the broadcast hit table when its size is within the bound,
+    else through the relational join and aggregation."""
+    hits = hit_vectors(dictionary, vectors)
+    n_hits = hits.count()
+    if n_hits * dim <= MAX_POOL_BROADCAST_VALUES:
+        return mean_pool_arrow(spark, cleaned, hits, keys, dim)
+    return mean_pool(stemmed, cleaned, vectors, keys, dim, vector_rows)

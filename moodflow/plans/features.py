@@ -117,8 +117,8 @@ def lookup_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
     vectors = common.word_vectors(spark, data_dir)
-    return feat.mean_pool(posts.stemmed, posts.cleaned, vectors.table, ["line_no"],
-                          vectors.dim, vectors.rows)
+    return feat.mean_pool_auto(spark, posts.stemmed, posts.cleaned, posts.dictionary,
+                               vectors.table, ["line_no"], vectors.dim, vectors.rows)
 
 
 def lookup_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +143,9 @@ def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job for the perceptron: (row_id, split, label, features), written."""
     pipe = dataset_pipeline(spark, data_dir)
-    pooled = feat.mean_pool(pipe.tokens.stemmed, pipe.tokens.cleaned, pipe.vectors.table,
-                            DATASET_KEYS, pipe.vectors.dim, pipe.vectors.rows)
+    pooled = feat.mean_pool_auto(spark, pipe.tokens.stemmed, pipe.tokens.cleaned,
+                                 pipe.tokens.dictionary, pipe.vectors.table, DATASET_KEYS,
+                                 pipe.vectors.dim, pipe.vectors.rows)
     out = pooled.select("row_id", "split", "label", "features")
     return common.materialize(spark, out, "pooled_features")
 

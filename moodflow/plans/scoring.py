@@ -116,8 +116,8 @@ def score_posts_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.posts(spark, data_dir).select("line_no", F.col("tweet").alias("text"))
     tokens = common.clean_and_stem(spark, posts, ["line_no"])
     vectors = common.word_vectors(spark, data_dir)
-    pooled = feat.mean_pool(tokens.stemmed, tokens.cleaned, vectors.table, ["line_no"],
-                            vectors.dim, vectors.rows)
+    pooled = feat.mean_pool_auto(spark, tokens.stemmed, tokens.cleaned, tokens.dictionary,
+                                 vectors.table, ["line_no"], vectors.dim, vectors.rows)
     every = posts.select("line_no").join(pooled, "line_no", "left")
     params = load_tensors(common.model_weights(spark, data_dir), "mlp")
     probs = sc.mlp_probabilities(spark, every, params, ["line_no"])

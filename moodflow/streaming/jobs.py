@@ -74,7 +74,8 @@ def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, vect
         tokens = token_rows(cleaned, ["line_no"])
         stems = _written_stems(spark, tokens, out_dir, batch_id)
         stemmed = tokens.join(stems, "token", "left")
-        pooled = feat.mean_pool(stemmed, cleaned, vectors, ["line_no"], dim, vector_rows)
+        pooled = feat.mean_pool_auto(spark, stemmed, cleaned, stems, vectors, ["line_no"], dim,
+                                     vector_rows)
         every = posts.select("line_no").join(pooled, "line_no", "left")
         probs = mlp_probabilities(spark, every, params, ["line_no"])
         out = probs.withColumn("predicted", predicted())

@@ -157,3 +157,11 @@ def test_nearest_word_routes_agree(spark):
     want = [w for _, w in sorted(sims)[:3]]
     assert [r["neighbour"] for r in sorted(broadcast, key=key) if r["word"] == "w00"] == want
     del key
+
+
+def test_mean_pool_routes_agree(spark, example):
+    vectors, tokens, _ = example
+    hits = feat.hit_vectors(tokens.dictionary, vectors.table)
+    a = feat.mean_pool_arrow(spark, tokens.cleaned, hits, ["split", "row_id"], 2).collect()
+    got = {r["row_id"]: [round(x, 9) for x in r["features"]] for r in a}
+    assert got == {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [0.0, 0.0], 4: [1.8, 1.2]}
