@@ -141,7 +141,7 @@ def flag_late_posts(spark: SparkSession, data_dir: str, delay_hours: int = 24) -
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above, over views named after the tables.
+# Expected-result SQL (DuckDB) of the jobs above, over views named after the tables.
 
 LABELLED = "polarity IN (0, 4) AND tweet IS NOT NULL"
 SHUFFLE_ORDER = "md5('42:' || CAST(line_no AS VARCHAR)), line_no"
@@ -257,6 +257,15 @@ SELECT day, count(*) FILTER (WHERE polarity = 4) AS pos, count(*) FILTER (WHERE
 FROM d WHERE day IS NOT NULL GROUP BY day
 """
 
+POST_TIMES_SQL = f"""
+WITH d AS (
+  SELECT line_no,
+         CASE WHEN regexp_full_match(date, '{POST_DATE_PATTERN}')
+              THEN try_strptime(date, '%a %b %d %H:%M:%S PDT %Y') + INTERVAL 7 HOUR END AS ts
+  FROM posts)
+SELECT line_no, ts, ts IS NOT NULL AS date_ok FROM d
+"""
+
 LATE_POSTS_SQL = f"""
 WITH d AS (
   SELECT line_no, try_strptime(date, '%a %b %d %H:%M:%S PDT %Y') + INTERVAL 7 HOUR AS ts

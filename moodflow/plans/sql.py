@@ -1,9 +1,9 @@
-"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
 
 Each statement lives beside its job; this table only names them.
 """
 
-from moodflow.plans import loading
+from moodflow.plans import loading, text
 
 EXPECTED_RESULT_SQL: dict[str, str] = {
     "drop_neutral": loading.NON_NEUTRAL_ROWS_SQL,
@@ -22,4 +22,6 @@ EXPECTED_RESULT_SQL: dict[str, str] = {
     "daily_sentiment": loading.DAILY_POLARITY_SQL,
     "flag_late_posts": loading.LATE_POSTS_SQL,
     "majority_baseline": loading.MAJORITY_CLASS_SQL,
+    "parse_post_dates": loading.POST_TIMES_SQL,
+    "hashtag_counts": text.HASHTAG_COUNTS_SQL,
 }

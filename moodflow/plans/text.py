@@ -123,3 +123,16 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("polarity").alias("n_labels"),
         F.min("line_no").alias("first_line"))
     return groups.filter(F.col("n_rows") >= 2)
+
+
+# Expected-result SQL (DuckDB) of hashtag_counts over a view named posts. White space
+# is the Unicode set of the rules, spelled for the RE2 engine.
+HASHTAG_WHITESPACE_RE2 = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                          r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+HASHTAG_COUNTS_SQL = f"""
+WITH t AS (
+  SELECT "user", unnest(regexp_extract_all(tweet, '#([^{HASHTAG_WHITESPACE_RE2}#]+)', 1)) AS tag
+  FROM posts WHERE tweet IS NOT NULL)
+SELECT lower(tag) AS hashtag, count(*) AS n, count(DISTINCT "user") AS users
+FROM t GROUP BY lower(tag)
+"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from moodflow.plans import loading
+from moodflow.plans import loading, text
 from moodflow.plans.sql import EXPECTED_RESULT_SQL
 
 JOBS = {
@@ -25,6 +25,8 @@ JOBS = {
     "user_sentiment": loading.user_sentiment,
     "daily_sentiment": loading.daily_sentiment,
     "flag_late_posts": loading.flag_late_posts,
+    "parse_post_dates": loading.parse_post_dates,
+    "hashtag_counts": text.hashtag_counts,
 }
 
 TABLES = ["posts", "test_posts", "vector_lines", "model_weights"]
