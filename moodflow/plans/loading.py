@@ -298,3 +298,36 @@ SELECT split, predicted, accuracy, precision, recall,
             ELSE 0 END AS f1
 FROM r
 """
+
+BLANK_RE2 = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*")
+
+
+def _quality_sql(table: str) -> str:
+    checks = ["null_polarity", "bad_polarity", "null_id", "null_tweet", "blank_tweet",
+              "bad_date", "repeated_line", "conflicting_id"]
+    names = ", ".join(f"'{c}'" for c in checks)
+    return f"""
+SELECT '{table}' AS source, unnest([{names}]) AS "check",
+       unnest([r.null_polarity, r.bad_polarity, r.null_id, r.null_tweet, r.blank_tweet,
+               r.bad_date, r.rows - d.distinct_rows, c.conflicting_id]) AS n, r.rows
+FROM (SELECT count(*) AS rows,
+             count(*) FILTER (WHERE polarity IS NULL) AS null_polarity,
+             count(*) FILTER (WHERE polarity IS NOT NULL AND polarity NOT IN (0, 2, 4))
+               AS bad_polarity,
+             count(*) FILTER (WHERE id IS NULL) AS null_id,
+             count(*) FILTER (WHERE tweet IS NULL) AS null_tweet,
+             count(*) FILTER (WHERE tweet IS NOT NULL AND regexp_full_match(tweet, '{BLANK_RE2}'))
+               AS blank_tweet,
+             count(*) FILTER (WHERE NOT coalesce(regexp_full_match(date, '{POST_DATE_PATTERN}')
+               AND try_strptime(date, '%a %b %d %H:%M:%S PDT %Y') IS NOT NULL, false)) AS bad_date
+      FROM {table}) r,
+     (SELECT count(*) AS distinct_rows
+      FROM (SELECT DISTINCT polarity, id, date, query, "user", tweet FROM {table})) d,
+     (SELECT count(*) AS conflicting_id FROM (
+        SELECT id FROM {table} WHERE id IS NOT NULL AND polarity IN (0, 4)
+        GROUP BY id HAVING count(DISTINCT polarity) > 1)) c
+"""
+
+
+EXPORT_FAULTS_SQL = _quality_sql("posts") + "UNION ALL" + _quality_sql("test_posts")

@@ -24,4 +24,5 @@ EXPECTED_RESULT_SQL: dict[str, str] = {
     "majority_baseline": loading.MAJORITY_CLASS_SQL,
     "parse_post_dates": loading.POST_TIMES_SQL,
     "hashtag_counts": text.HASHTAG_COUNTS_SQL,
+    "post_quality_report": loading.EXPORT_FAULTS_SQL,
 }
