@@ -165,3 +165,19 @@ def test_mean_pool_routes_agree(spark, example):
     a = feat.mean_pool_arrow(spark, tokens.cleaned, hits, ["split", "row_id"], 2).collect()
     got = {r["row_id"]: [round(x, 9) for x in r["features"]] for r in a}
     assert got == {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [0.0, 0.0], 4: [1.8, 1.2]}
+
+
+def test_rank_by_order_matches_sorted(spark):
+    import random
+
+    from moodflow.operators.ordering import rank_by_order
+
+    rnd = random.Random(11)
+    rows = [("".join(rnd.choice("abcé") for _ in range(rnd.randint(1, 4))) + str(i),
+             rnd.choice([1, 1, 1, 2, 3, 7, 40])) for i in range(500)]
+    df = spark.createDataFrame(rows, "stem string, n long")
+    bucket = F.struct((-F.col("n")).alias("k"), F.substring("stem", 1, 2).alias("p"))
+    ranked = rank_by_order(df, [F.col("n").desc(), F.col("stem").asc()], bucket, "rank")
+    got = {r["stem"]: r["rank"] for r in ranked.collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0].encode("utf-8")))
+    assert got == {stem: i for i, (stem, _) in enumerate(ordered)}
