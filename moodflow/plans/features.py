@@ -267,15 +267,24 @@ def _dataset_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     lengths = _dataset_lengths(spark, data_dir).filter(F.col("split") == "train")
     lengths = common.materialize(spark, lengths, "train_lengths")
-    lo, hi = lengths.agg(F.min("length"), F.max("length")).first()
+    return equal_width_histogram(spark, lengths, "length", bins)
+
+
+def equal_width_histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 10
+                          ) -> DataFrame:
+    """(bin, lower, upper, n): ``bins`` equal-width bins from the smallest to the largest
+    value; the largest value falls in the last bin; empty bins are kept; with a single
+    distinct value every row is in bin 1 and the width is 0."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
     lo = float(lo or 0)
     hi = float(hi or 0)
     w = (hi - lo) / bins
     if w > 0:
-        b = F.least(F.floor((F.col("length") - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins))
+        b = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(w)) + 1, F.lit(bins))
     else:
         b = F.lit(1)
-    counts = lengths.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.filter(F.col(col).isNotNull()).groupBy(b.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(counts, "bin", "left")
     return out.select(

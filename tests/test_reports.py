@@ -26,3 +26,19 @@ def test_flag_late_across_chunks_matches_scan(spark):
             want[i] = int((seen - t).total_seconds())
         seen = t if seen is None else max(seen, t)
     assert want and got == want
+
+
+def test_equal_width_histogram(spark):
+    from moodflow.plans.features import equal_width_histogram
+
+    values = [1, 1, 2, 5, 7, 10, 10, 11, 21]
+    df = spark.createDataFrame([(v,) for v in values], "length int")
+    got = {r["bin"]: (r["lower"], r["upper"], r["n"])
+           for r in equal_width_histogram(spark, df, "length").collect()}
+    lo, w = 1.0, 2.0
+    want = {b: (lo + (b - 1) * w, lo + b * w,
+                sum(1 for v in values if min(int((v - lo) // w) + 1, 10) == b)) for b in range(1, 11)}
+    assert got == want and sum(n for _, _, n in got.values()) == len(values)
+    same = spark.createDataFrame([(4,), (4,)], "length int")
+    flat = {r["bin"]: r["n"] for r in equal_width_histogram(spark, same, "length").collect()}
+    assert flat[1] == 2 and sum(flat.values()) == 2 and len(flat) == 10
