@@ -14,6 +14,7 @@ from moodflow.llm.words import Words, mix, word_hashes
 WINDOW, STEP = 40, 32
 SIZE, HIDDEN, CHAR_ROWS = 8, 8, 4096
 BUCKETS = 1 << 18
+FLOOR = 0.01
 
 
 def word_inputs(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -51,9 +52,8 @@ class Network:
     def __init__(self, vocabulary: np.ndarray, log_odds: np.ndarray, seed: int = 1) -> None:
         pick = np.random.default_rng(seed)
         rand = lambda *shape: pick.normal(0, 0.3, shape).astype(np.float32)
-        words = rand(len(vocabulary) + 1, SIZE) * 0.1
+        words = np.zeros((len(vocabulary) + 1, SIZE), np.float32)
         words[:-1, 0] = log_odds
-        words[-1] = 0
         self.weights = {"words": words, "chars": rand(CHAR_ROWS, SIZE) * 0.1, "attend": rand(2 * HIDDEN),
                         "out": rand(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
         for side in "fb":
@@ -146,4 +146,5 @@ class Adam:
             self.first[k] += 0.1 * (g - self.first[k])
             self.second[k] += 0.01 * (g * g - self.second[k])
             size = self.first[k] / (1 - 0.9 ** self.step)
-            self.weights[k] -= self.rate * size / (np.sqrt(self.second[k] / (1 - 0.99 ** self.step)) + 1e-8)
+            # The rows of rare words have small slopes; a floor keeps their steps small too.
+            self.weights[k] -= self.rate * size / (np.sqrt(self.second[k] / (1 - 0.99 ** self.step)) + FLOOR)

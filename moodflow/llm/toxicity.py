@@ -2,6 +2,8 @@
 
 A text is as toxic as its worst window. Labels belong to whole texts, so training picks
 each text's worst window under the present network and learns the text's label from it.
+Some labels are wrong: a text labelled toxic in which even the worst window looks harmless
+after the first steps is left out, or the network would learn such texts by heart.
 """
 
 from __future__ import annotations
@@ -21,7 +23,13 @@ from moodflow.session import ship_package
 TRAIN_TEXTS = 1500
 #: Words in fewer training texts than this are known by their characters only.
 LEAST_TEXTS = 4
-PICKS, EPOCHS, BATCH = 5, 3, 128
+PICKS, STEPS, BATCH = 8, 80, 64
+#: Share of a window's words that a training step leaves out, lest the network learns texts by heart.
+LEFT_OUT = 0.3
+#: Words with log-odds below this tell nothing by themselves.
+LEAST_ODDS = 2.8
+#: Characters learn so much slower than the rest; there are few texts for each of their groups.
+CHAR_RATE = 0.1
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network | None:
@@ -47,30 +55,35 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network |
     word, bad = pairs // len(texts), toxic[pairs % len(texts)] == 1
     yes, no = (np.bincount(word[x], minlength=len(known)) for x in (bad, ~bad))
     often = yes + no >= LEAST_TEXTS
-    odds = np.log((yes + 0.5) / (toxic.sum() + 1)) - np.log((no + 0.5) / ((toxic == 0).sum() + 1))
-    order = np.argsort(np.abs(odds[often]), kind="stable")
-    network = Network(known[often][order], (odds[often][order] / 3).astype(np.float32), seed)
+    # Log-odds with a prior of two texts at the overall rate, so that chance says little about rare words.
+    rate = toxic.mean()
+    odds = np.log((yes + 2 * rate) / (no + 2 * (1 - rate))) - np.log(rate / (1 - rate))
+    order = np.argsort(odds[often], kind="stable")
+    network = Network(known[often][order], (odds[often][order] - LEAST_ODDS).clip(0, 3).astype(np.float32), seed)
 
     pick, adam = np.random.default_rng(seed), Adam(network.weights, 0.01)
     word_rows = network.word_rows(hashes)
-    weight = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum())) * len(toxic)
+    # The first pick goes by the words' own log-odds.
+    logits = np.where(at >= 0, network.weights["words"][word_rows[at], 0], 0).sum(0) - 0.5
     for _ in range(PICKS):
-        logits = network.score(network.vectors(word_rows, chars), at)
         order = np.lexsort((-logits, rows))
         worst = order[np.concatenate([[True], rows[order][1:] != rows[order][:-1]])]
-        for _ in range(EPOCHS):
-            for some in np.array_split(pick.permutation(worst), -(-len(worst) // BATCH)):
-                a = at[:, some]
-                logit, kept = network.forward(network.vectors(word_rows[a], chars[:, a]), a >= 0, keep=True)
-                slope = ((sigmoid(logit) - toxic[rows[some]]) * weight[rows[some]] / len(some)).astype(np.float32)
-                slopes, d_x = network.backward(slope, kept)
-                d_x = d_x * (a >= 0)[..., None]
-                for name, where in (("words", word_rows[a][None]), ("chars", chars[:, a])):
-                    slopes[name] = np.zeros_like(network.weights[name])
-                    for w in where:
-                        np.add.at(slopes[name], w, d_x)
-                slopes["words"][-1] = 0
-                adam.update(slopes)
+        bad = toxic[rows[worst]] == 1
+        doubtful = bad & (logits[worst] < min(0, np.quantile(logits[worst][bad], 0.5)))
+        worst, bad = worst[~doubtful], bad[~doubtful]
+        share = np.where(bad, 0.5 / bad.sum(), 0.5 / (~bad).sum())
+        for some in pick.choice(worst, (STEPS, BATCH), p=share):
+            a = np.where(pick.random((len(at), len(some))) < LEFT_OUT, -1, at[:, some])
+            a[0] = np.where((a < 0).all(0), at[0, some], a[0])
+            logit, kept = network.forward(network.vectors(word_rows[a], chars[:, a]), a >= 0, keep=True)
+            slope = ((sigmoid(logit) - toxic[rows[some]]) / len(some)).astype(np.float32)
+            slopes, d_x = network.backward(slope, kept)
+            d_x = d_x * (a >= 0)[..., None]
+            slopes["chars"] = np.zeros_like(network.weights["chars"])
+            for side in chars[:, a]:
+                np.add.at(slopes["chars"], side, CHAR_RATE * d_x)
+            adam.update(slopes)
+        logits = network.score(network.vectors(word_rows, chars), at)
     return network
 
 
