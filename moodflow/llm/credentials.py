@@ -35,14 +35,17 @@ def found_parts(text: Column) -> Column:
     """
     def lengths(number: int) -> Column:
         _, _, pattern, group, least = KINDS[number]
-        zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                              F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
-                              F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
-        return F.transform(zipped, lambda x, i: F.struct(
+        columns = [F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all")]
+        if group:
+            columns.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"))
+        return F.transform(F.arrays_zip(*columns), lambda x, i: F.struct(
             F.lit(number).alias("kind"), i.alias("i"), F.length(x["gap"]).alias("gap"), F.length(x["all"]).alias("size"),
-            (F.length(x["part"]) >= least).alias("ok")))
+            (F.length(x["part" if group else "all"]) >= least).alias("ok")))
 
-    arrays = [lengths(number) for number in range(len(KINDS))]
+    strong, weak = ([lengths(n) for n in some] for some in (range(len(STRONG)), range(len(STRONG), len(KINDS))))
+    # Every weak part needs an identifier beside it or is one; texts without any need no search for them.
+    identified = text.rlike("|".join(f"(?:{k[2]})" for k in KINDS if k[1] == "identifier"))
+    arrays = [*strong, F.when(identified, F.concat(*weak)).otherwise(F.filter(strong[0], lambda x: F.lit(False)))]
     return F.filter(F.concat(*arrays), lambda x: x["size"].isNotNull())
 
 
