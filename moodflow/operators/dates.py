@@ -20,7 +20,7 @@ SOURCE_OFFSET = "-07:00"
 
 DATE_PATTERN = (
     rf"^({'|'.join(WEEKDAYS)}) ({'|'.join(MONTHS)}) ([0-9]{{2}}) "
-    r"([0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})$"
+    r"([0-9]{2}:[0-9]{2}:[0-9]{2}) PDT ([0-9]{4})\z"
 )
 
 

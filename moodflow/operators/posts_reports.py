@@ -137,3 +137,16 @@ def flag_late(posts: DataFrame, delay_hours: int = 24, chunk_rows: int = 1 << 20
     late = out.filter(F.col("ts") < F.col("seen") - F.expr(f"INTERVAL {delay_hours} HOURS"))
     return late.select("line_no", "ts", "seen",
                        (F.unix_seconds("seen") - F.unix_seconds("ts")).alias("lag_seconds"))
+
+
+def hourly_user_bursts(posts: DataFrame, factor: float) -> DataFrame:
+    """(user, hour, n, median) where an author's posts in an hour exceed ``factor`` times their median.
+
+    Repeated lines of one id count once. Hours without a post do not enter the median.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_timestamp(post_timestamp("date")) / 3600) * 3600)
+    rows = posts.select("user", hour.alias("hour"), "id").filter("user is not null and hour is not null")
+    counts = rows.groupBy("user", "hour").agg(
+        (F.countDistinct("id") + F.count_if(F.col("id").isNull())).alias("n"))
+    usual = counts.groupBy("user").agg(F.percentile("n", 0.5).alias("median"))
+    return counts.join(usual, "user").filter(F.col("n") > factor * F.col("median")).select("user", "hour", "n", "median")

@@ -229,6 +229,24 @@ def oov_stems(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return out.select("stem", "n", "raw_hit", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def oov_by_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stems without a pretrained vector per search query, to see where the vocabulary misses most."""
+    posts = common.posts(spark, data_dir).filter(F.col("tweet").isNotNull()).select(
+        "line_no", "query", F.col("tweet").alias("text"))
+    stemmed = common.clean_and_stem(spark, posts, ["line_no", "query"]).stemmed
+    words = common.word_vectors(spark, data_dir).table.select(F.col("word").alias("stem"), F.lit(0).alias("missed"))
+    counts = stemmed.groupBy("query", "stem").agg(F.count("*").alias("k")).join(words, "stem", "left")
+    missed = F.coalesce("missed", F.lit(1))
+    found = counts.groupBy("query").agg(
+        F.sum("k").alias("tokens"), F.sum(F.col("k") * missed).alias("oov_tokens"),
+        F.count("*").alias("stems"), F.sum(missed).alias("oov_stems"))
+    rows = posts.groupBy(F.col("query").alias("q")).agg(F.count("*").alias("n"))
+    return found.join(rows, F.col("query").eqNullSafe(F.col("q"))).select(
+        "query", "n", "tokens", "oov_tokens", "stems", "oov_stems",
+        (F.col("oov_tokens") / F.col("tokens")).alias("token_share"),
+        (F.col("oov_stems") / F.col("stems")).alias("stem_share"))
+
+
 def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
     tokens = posts.stemmed.filter(F.col("token").isin(*TAGS)).select(

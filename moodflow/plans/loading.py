@@ -136,6 +136,11 @@ def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts_reports.daily_sentiment(common.posts(spark, data_dir))
 
 
+def hourly_user_bursts(spark: SparkSession, data_dir: str, factor: float = 3) -> DataFrame:
+    """Hours in which an author posts over ``factor`` times their own median hour."""
+    return posts_reports.hourly_user_bursts(common.posts(spark, data_dir), factor)
+
+
 def flag_late_posts(spark: SparkSession, data_dir: str, delay_hours: int = 24) -> DataFrame:
     return posts_reports.flag_late(common.posts(spark, data_dir), delay_hours)
 

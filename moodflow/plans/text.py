@@ -72,7 +72,8 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.posts(spark, data_dir).filter(F.col("tweet").isNotNull()).select(
         "line_no", F.col("tweet").alias("text"))
-    return token_rows(clean_rows(posts, ["line_no"]), ["line_no"]).select(
+    cleaned = common.materialize(spark, clean_rows(posts, ["line_no"]), "cleaned")
+    return token_rows(cleaned, ["line_no"]).select(
         "line_no", F.col("pos").cast("int").alias("pos"), "token")
 
 
@@ -116,6 +117,8 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.posts(spark, data_dir).filter(F.col("tweet").isNotNull())
     cleaned = rules.with_clean_text(posts.select("line_no", "id", "user", "polarity", "tweet"),
                                     "tweet", "clean")
+    # Written first: a filter on the clean text would run all rules once more.
+    cleaned = common.materialize(spark, cleaned, "clean-texts")
     groups = cleaned.filter(F.col("clean") != "").groupBy("clean").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("id").alias("n_ids"),
@@ -125,6 +128,17 @@ def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.filter(F.col("n_rows") >= 2)
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test posts whose clean text the training set has too, with how often and under which label."""
+    rows = common.load_datasets(spark, data_dir)
+    rows = common.materialize(spark, rules.with_clean_text(rows, "text", "clean"), "clean-splits").filter("clean <> ''")
+    train = rows.filter("split = 'train'").groupBy("clean").agg(
+        F.count("*").alias("n_train"), F.sum("label").alias("n_positive"))
+    same = F.when(F.col("label") == 1, F.col("n_positive")).otherwise(F.col("n_train") - F.col("n_positive"))
+    return rows.filter("split <> 'train'").join(train, "clean").select(
+        "split", "row_id", "label", "n_train", same.cast("long").alias("n_same_label"))
+
+
 # Expected-result SQL (DuckDB) of hashtag_counts over a view named posts. White space
 # is the Unicode set of the rules, spelled for the RE2 engine.
 HASHTAG_WHITESPACE_RE2 = (r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"

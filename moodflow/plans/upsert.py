@@ -3,8 +3,8 @@
 The export is applied in increments of consecutive line numbers. Each
 increment is merged into the target keyed by id (the row with the larger line
 number wins; rows without an id are skipped) and written as a new version of
-the target; a marker records the applied increment. A restarted job starts
-after the last marked increment from the latest version. Because the merge
+the target; a log records its last line. A restarted job goes on after that line
+from the latest version. Because the merge
 keeps the larger line number, applying an increment twice changes nothing.
 
 The merge reads the previous version and the increment and keeps one row per
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators.posts_reports import keep_latest
 from moodflow.plans import common
-from moodflow.session import path_exists, write_marker
+from moodflow.session import input_state, path_exists, stable_key, work_path
 from moodflow.sources.posts import POST_COLUMNS
 
 
@@ -32,31 +32,30 @@ def merge_into(target: DataFrame | None, increment: DataFrame) -> DataFrame:
 
 def apply_increments(spark: SparkSession, export: DataFrame, target_dir: str,
                      increment_rows: int) -> DataFrame:
-    """Merge ``export`` into the versioned table at ``target_dir``; returns the final version."""
-    bounds = export.agg(F.min("line_no"), F.max("line_no")).first()
-    if bounds[0] is None:
+    """Merge the lines of ``export`` that ``target_dir`` lacks; returns the latest version.
+
+    The log holds the last line of every increment applied, so an export that has grown
+    since goes on after that line.
+    """
+    log, through = f"{target_dir}/log", "through long"
+    applied = None
+    if path_exists(spark, log):
+        applied = spark.read.schema(through).parquet(log).agg(F.max("through")).first()[0]
+    rest = export if applied is None else export.filter(F.col("line_no") > applied)
+    start, last = rest.agg(F.min("line_no"), F.max("line_no")).first()
+    while start is not None and start <= last:
+        stop = min(start + increment_rows - 1, last)
+        previous = None if applied is None else spark.read.parquet(f"{target_dir}/through={applied}")
+        merge_into(previous, rest.filter(F.col("line_no").between(start, stop))).write.mode(
+            "overwrite").parquet(f"{target_dir}/through={stop}")
+        spark.createDataFrame([(stop,)], through).coalesce(1).write.mode("append").parquet(log)
+        applied, start = stop, stop + 1
+    if applied is None:
         return spark.createDataFrame([], export.schema)
-    lo, hi = int(bounds[0]), int(bounds[1])
-    n_inc = (hi - lo) // increment_rows + 1
-    current = None
-    for k in range(n_inc):
-        marker = f"{target_dir}/applied/increment={k:06d}"
-        version = f"{target_dir}/versions/v={k:06d}"
-        if path_exists(spark, marker):
-            current = version
-            continue
-        start = lo + k * increment_rows
-        inc = export.filter((F.col("line_no") >= start) & (F.col("line_no") < start + increment_rows))
-        previous = spark.read.parquet(current) if current else None
-        merge_into(previous, inc).write.mode("overwrite").parquet(version)
-        write_marker(spark, marker)
-        current = version
-    return spark.read.parquet(current)
-
-
-def upsert_posts(spark: SparkSession, data_dir: str, increment_rows: int = 5_000) -> DataFrame:
-    """Apply the training export to a fresh post table in increments of line numbers."""
-    from moodflow.session import fresh_path
-
-    return apply_increments(spark, common.posts(spark, data_dir), fresh_path(spark, "upsert"),
-                            increment_rows)
+    return spark.read.parquet(f"{target_dir}/through={applied}")
+
+
+def upsert_posts(spark: SparkSession, data_dir: str, increment_rows: int = 100_000) -> DataFrame:
+    """Apply what is new in the training export to the post table kept for its folder."""
+    posts = common.posts(spark, data_dir)
+    return apply_increments(spark, posts, work_path(spark, "upsert", stable_key(input_state(posts))), increment_rows)

@@ -10,10 +10,11 @@ the case for local sessions and tests.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -48,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="moodflow-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
@@ -72,46 +75,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(conf).exists(hpath)
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (used to record completed steps)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hpath.getFileSystem(conf).create(hpath, True)
-    stream.close()
+def input_state(df: DataFrame) -> str:
+    """The names, sizes and times of the files behind ``df``; new data gives a new value."""
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(out)
 
 
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per application).
-
-    Equivalent to ``--py-files``: the package is zipped into the shared work
-    folder and added to the context, so Arrow tasks can import its kernels.
-    Skipped when the workers can already import it (installed package).
-    """
-    import importlib.util
-    import shutil
-
+    """Make this package importable by Python workers, as ``--py-files`` does (once per application)."""
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    if os.environ.get("MOODFLOW_INSTALLED") == "1":
-        _SHIPPED.add(app)
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    spec = importlib.util.find_spec("moodflow")
-    if spec is None or not spec.submodule_search_locations:
-        return
-    target = work_path(spark, "pyfiles", uuid.uuid4().hex[:12])
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local_target:
-        return
-    os.makedirs(local_target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local_target, "moodflow"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="moodflow")
-    spark.sparkContext.addPyFile(archive)
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="moodflow-package-"), "moodflow"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir="moodflow")
+    # Spark copies the file from here to every executor.
+    spark.sparkContext.addPyFile(os.path.realpath(archive))
     _SHIPPED.add(app)
 
 

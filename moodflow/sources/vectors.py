@@ -20,7 +20,7 @@ TRAILING_BLANKS = r"[ \t\r]+$"
 FIELD_SEPARATOR = r"[ \t]+"
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-DECIMAL = r"^[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
+DECIMAL = r"^[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
 VECTOR_LINES_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -44,7 +44,7 @@ def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
 
 def _fields(lines: DataFrame) -> DataFrame:
     trimmed = F.regexp_replace(F.col("line"), TRAILING_BLANKS, "")
-    return lines.select("line_no", F.split(trimmed, FIELD_SEPARATOR).alias("_f"),
+    return lines.select("line_no", "line", F.split(trimmed, FIELD_SEPARATOR).alias("_f"),
                         (F.length(trimmed) == 0).alias("_empty"))
 
 
@@ -69,14 +69,13 @@ def parse_vector_lines(lines: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFra
     valid = checked.filter(F.col("reason").isNull()).select(
         F.col("line_no"),
         F.col("_f")[0].alias("word"),
-        F.transform(values, lambda x: x.cast("double")).alias("vector"),
+        F.transform(values, lambda x: x.try_cast("double")).alias("vector"),
     )
     vectors = valid.groupBy("word").agg(
         F.max_by(F.col("vector"), F.col("line_no")).alias("vector"),
         F.max("line_no").alias("line_no"),
     )
-    quarantine = checked.filter(F.col("reason").isNotNull()).join(
-        lines, "line_no").select("line_no", "line", "reason")
+    quarantine = checked.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     return vectors, quarantine
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodflow.operators import features as feat
 from moodflow.operators.dates import local_hour, post_timestamp
@@ -159,7 +160,9 @@ def dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
             F.min_by(F.struct(*POST_COLUMNS), F.col("line_no")).alias("r")).select(
             *[F.col(f"r.{c}").alias(c) for c in POST_COLUMNS])
         if path_exists(spark, out_dir):
-            seen = spark.read.parquet(out_dir).filter(F.col("batch_id") != batch_id).select("id")
+            # A stop during the first write leaves a folder without any file to take the columns from.
+            written = T.StructType([*POSTS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+            seen = spark.read.schema(written).parquet(out_dir).filter(F.col("batch_id") != batch_id).select("id")
             first = first.join(seen, "id", "left_anti")
         first.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
