@@ -27,7 +27,7 @@ def test_date_with_a_newline_is_unreadable(spark):
 
 def test_dedupe_stream_restarts_after_a_stop_in_its_first_write(spark):
     base = tempfile.mkdtemp(prefix="dedupe-")
-    spark.createDataFrame([(0, 0, 7, "d", "q", "u", "t"), (1, 0, 7, "d", "q", "u", "t")], POSTS_SCHEMA).write.parquet(f"{base}/in")
+    spark.createDataFrame([(0, 0, 7, "d", "q", "u", "t"), (1, 0, 7, "d", "q", "u", "t")], POSTS_SCHEMA).coalesce(1).write.parquet(f"{base}/in")
     os.makedirs(f"{base}/out/batch_id=0/_temporary")
     dedupe_stream(spark, f"{base}/in", f"{base}/out", f"{base}/state")
     assert [r["line_no"] for r in spark.read.parquet(f"{base}/out").collect()] == [0]
