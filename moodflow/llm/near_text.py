@@ -10,6 +10,10 @@ reaches a threshold. The join is exact; it finds candidates by token combination
 * Prefixes are thus extended by ``K - 1`` shingles. A candidate must share one shingle
   of the rare class or a combination of ``K`` of the frequent class. Combinations are
   matched by counting, not written out.
+* How many shingles may be missing depends on both sizes. The place of a shingle in a
+  text's order thus bounds the size of the texts that can still be linked through it
+  (``reach``), and a shared shingle counts only if each text is within the other's reach.
+  Texts that share a long passage but too little for a link mostly never meet.
 * Candidates are verified on the whole sets.
 
 Equal sets are one node, however many texts have them. Groups of near copies are joined
@@ -72,7 +76,7 @@ def postings(docs: DataFrame, size: int, percent: int) -> DataFrame:
     Sets of up to 4/3 of SHORT shingles keep them all (level 0), those of over SHORT keep
     a share (level 1); any two that can be linked meet in a level. A set with too few in
     the kept share gives its smallest hashes and has them all in the index. ``info`` holds
-    the prefix length, how many shingles were kept and whether all belong in the index.
+    the set's size, how many shingles were kept and whether all belong in the index.
     Sets of under three shingles link with equal sets only and keep none.
     """
     limit = np.uint64(int(KEPT_SHARE * (1 << 64)))
@@ -95,15 +99,20 @@ def postings(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(pick)), pa.array(node[pick]), pa.array(n[pick]),
                     pa.array(np.full(len(pick), level, np.int32)),
-                    pa.array((need[pick] << 32) | (count[pick] << 1) | whole[pick]),
+                    pa.array((n[pick] << 32) | (count[pick] << 1) | whole[pick]),
                     packed(keys[take] >> np.uint64(16), spans)], ["id", "node", "n", "level", "info", "keys"])
 
     kind = dict(docs.dtypes)["id"]
     return docs.mapInArrow(kept, f"id {kind}, node long, n long, level int, info long, keys binary")
 
 
-def index_rows(sets: DataFrame) -> DataFrame:
-    """(key, node, weight): each set's rarest kept shingles, those without a partner left out."""
+def index_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, node, weight, n, reach): each set's rarest kept shingles, those without a partner left out.
+
+    If a set of ``n`` shingles is linked with one of ``m``, the first ``COMBINATION`` shared
+    shingles have at most ``n - percent * (n + m) / (100 + percent)`` others before them.
+    Solved for ``m``, that is ``reach``: the largest set that can be linked through the key.
+    """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ranges = unpacked(batch.column(3))
@@ -120,8 +129,12 @@ def index_rows(sets: DataFrame) -> DataFrame:
     found = (found.withColumn("rank", F.row_number().over(one.orderBy("df", "key")))
              .withColumn("found", F.count("*").over(one)))
     alone = F.shiftright(F.col("info").bitwiseAND((1 << 32) - 1), 1) - F.col("found")
-    inside = (F.col("info") % 2 == 1) | (F.col("rank") + alone <= F.shiftright("info", 32))
-    return found.filter(inside).select("key", "node", F.when(F.col("df") <= RARE, COMBINATION).otherwise(1).alias("weight"))
+    n = F.shiftright("info", 32)
+    before = F.when(F.col("info") % 2 == 1, 0).otherwise(F.greatest(F.col("rank") + alone - COMBINATION, F.lit(0)))
+    reach = F.floor((100 * n - (100 + percent) * before) / percent)
+    return found.filter(before <= F.floor(n * (100 - percent) / 100)).select(
+        "key", "node", F.when(F.col("df") <= RARE, COMBINATION).otherwise(1).alias("weight"),
+        n.cast("int").alias("n"), reach.cast("int").alias("reach"))
 
 
 def whole_sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
@@ -233,14 +246,16 @@ def near_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     tables = Tables(spark, "near-text")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = tables.write(postings(docs, size, percent))
-    index = tables.write(index_rows(sets))
+    index = tables.write(index_rows(sets, percent))
     nodes = index.select("node").distinct()
     keys = tables.write(whole_sets(docs.select("id", "text"), size, nodes))
 
     groups = nodes.select("node", F.col("node").alias("grp"))
-    pivot = index.groupBy("key").agg(F.min(F.struct(F.xxhash64("node").alias("h"), "node"))["node"].alias("grp"))
+    first = F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("grp"), F.col("n").alias("low"), F.col("reach").alias("high"))
+    pivot = index.groupBy("key").agg(F.min(first).alias("p")).select("key", "p.grp", "p.low", "p.high")
     enough = F.sum("weight") >= COMBINATION
-    visits = (index.join(pivot, "key").filter("node <> grp").groupBy("node", "grp").agg(enough.alias("ok"))
+    within = "low <= reach and n <= high"
+    visits = (index.join(pivot, "key").filter("node <> grp").filter(within).groupBy("node", "grp").agg(enough.alias("ok"))
               .filter("ok").select("node", "grp"))
     links = tables.write(linked(tables.write(visits), groups, keys, percent))
     for last in (False, True):
@@ -248,12 +263,13 @@ def near_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         groups = tables.write(nodes.join(found, "node", "left").select("node", F.coalesce("to", "node").alias("grp")))
         size_of = groups.groupBy("grp").agg(F.count("*").alias("size"))
         order = F.struct("size", "grp")
-        placed = index.join(groups, "node").join(size_of, "grp").select("key", "node", "weight", order.alias("own"))
-        if last:
-            targets = placed.select("key", F.col("own").alias("other")).distinct()
-        else:
-            targets = placed.groupBy("key").agg(F.max("own").alias("other"))
-        visits = (placed.join(targets, "key").filter("own < other").groupBy("node", F.col("other.grp").alias("grp"))
+        placed = index.join(groups, "node").join(size_of, "grp").select("key", "node", "weight", "n", "reach", order.alias("own"))
+        # A group is within reach if one of its smallest size and largest reach would be.
+        targets = placed.groupBy("key", F.col("own").alias("other")).agg(F.min("n").alias("low"), F.max("reach").alias("high"))
+        if not last:
+            largest = F.max(F.struct("other", "low", "high")).alias("t")
+            targets = targets.groupBy("key").agg(largest).select("key", "t.*")
+        visits = (placed.join(targets, "key").filter("own < other").filter(within).groupBy("node", F.col("other.grp").alias("grp"))
                   .agg(enough.alias("ok")).filter("ok").select("node", "grp"))
         links = tables.write(links.union(linked(tables.write(visits), groups, keys, percent)))
 
