@@ -19,8 +19,10 @@ reaches a threshold. The join is exact; it finds candidates by token combination
 Equal sets are one node, however many texts have them. Groups of near copies are joined
 in three steps, so that their pairs are never written out: every text is compared with
 one pivot of each shingle, then with the whole of the largest group found so far, then
-with whatever other groups are left. A step's rows are (text, group) visits; a group's
-sets travel once per block, and a visit returns one link at most.
+with whatever other groups are left. In the last step, texts that have their most frequent
+shingle in common form a family and are visited together, so texts that are alike but not
+linked cost no row per pair. A step's rows are visits of a text to a group or family, whose
+sets travel once per block.
 """
 
 from __future__ import annotations
@@ -167,22 +169,23 @@ def whole_sets(docs: DataFrame, size: int, wanted: DataFrame) -> DataFrame:
 
 
 def linked(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): for every visit of a node to a group, a member it is linked with, if any.
+    """(a, b): links of every visiting node with members of other groups, one for each group.
 
-    ``visits`` (node, grp) and ``members`` (grp, node) meet in blocks of a bounded number
-    of members and visitors.
+    ``visits`` and ``members`` (host, node, grp) meet by ``host`` in blocks of a bounded
+    number of members and visitors; ``grp`` is the group that a node is known to be in.
     """
-    sizes = (members.groupBy("grp").agg(F.count("*").alias("m"))
-             .join(visits.groupBy("grp").agg(F.count("*").alias("v")), "grp")
-             .select("grp", F.ceil(F.col("m") / BLOCK).alias("blocks"), F.ceil(F.col("v") / VISITS).alias("parts")))
+    sizes = (members.groupBy("host").agg(F.count("*").alias("m"))
+             .join(visits.groupBy("host").agg(F.count("*").alias("v")), "host")
+             .select("host", F.ceil(F.col("m") / BLOCK).alias("blocks"), F.ceil(F.col("v") / VISITS).alias("parts")))
     spread = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     at = lambda n: F.pmod(F.xxhash64("node"), n)
-    hosts = (members.join(sizes, "grp").withColumn("block", at(F.col("blocks"))).withColumn("part", spread(F.col("parts")))
-             .select("grp", "block", "part", F.lit(0).alias("role"), "node"))
-    guests = (visits.join(sizes, "grp").withColumn("part", at(F.col("parts"))).withColumn("block", spread(F.col("blocks")))
-              .select("grp", "block", "part", F.lit(1).alias("role"), "node"))
-    rows = (hosts.union(guests).join(sets, "node").select("grp", "block", "part", "role", "node", "keys")
-            .repartition("grp", "block", "part").sortWithinPartitions("grp", "block", "part", "role"))
+    columns = ["host", "block", "part", "role", "node", "grp"]
+    hosts = (members.join(sizes, "host").withColumn("block", at(F.col("blocks"))).withColumn("part", spread(F.col("parts")))
+             .withColumn("role", F.lit(0)).select(columns))
+    guests = (visits.join(sizes, "host").withColumn("part", at(F.col("parts"))).withColumn("block", spread(F.col("blocks")))
+              .withColumn("role", F.lit(1)).select(columns))
+    rows = (hosts.union(guests).join(sets, "node").select(*columns, "keys")
+            .repartition("host", "block", "part").sortWithinPartitions("host", "block", "part", "role"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = None
@@ -199,11 +202,12 @@ def linked(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int)
 
 def compare_rows(table: pa.Table, percent: int) -> tuple[pa.RecordBatch, pa.Table]:
     """Links of the guests with hosts of the same block, and the hosts of the last block."""
-    grp, block, part, role, node = (np.asarray(table.column(i)) for i in range(5))
-    new = np.ones(len(grp), bool)
-    new[1:] = (grp[1:] != grp[:-1]) | (block[1:] != block[:-1]) | (part[1:] != part[:-1])
+    to, block, part, role, node, grp = (np.asarray(table.column(i)) for i in range(6))
+    grp = np.unique(grp, return_inverse=True)[1]
+    new = np.ones(len(to), bool)
+    new[1:] = (to[1:] != to[:-1]) | (block[1:] != block[:-1]) | (part[1:] != part[:-1])
     run = np.cumsum(new)
-    keys, ranges = unpacked(table.column(5).combine_chunks())
+    keys, ranges = unpacked(table.column(6).combine_chunks())
     n = np.diff(ranges)
     owner = np.repeat(np.arange(len(n)), n)
     marked = (keys & TOKEN_MASK) | (run[owner].astype(np.uint64) << np.uint64(48))
@@ -221,12 +225,14 @@ def compare_rows(table: pa.Table, percent: int) -> tuple[pa.RecordBatch, pa.Tabl
         left, right = np.searchsorted(host_keys, tokens, "left"), np.searchsorted(host_keys, tokens, "right")
         hits = right - left
         first = np.repeat(left - np.concatenate([[0], np.cumsum(hits)[:-1]]), hits)
-        pairs = np.repeat(rows, hits) * len(n) + host_rows[first + np.arange(hits.sum())]
-        pairs, common = np.unique(pairs, return_counts=True)
-        a, b = pairs // len(n), pairs % len(n)
-        ok = 100 * common >= percent * (n[a] + n[b] - common)
-        a, at = np.unique(a[ok], return_index=True)
-        best.append(np.stack([node[a], node[b[ok][at]]]))
+        pairs = np.repeat(np.searchsorted(some, rows), hits) * len(n) + host_rows[first + np.arange(hits.sum())]
+        counts = np.bincount(pairs, minlength=1)
+        pairs = np.flatnonzero(counts)
+        common, a, b = counts[pairs], some[pairs // len(n)], pairs % len(n)
+        ok = (100 * common >= percent * (n[a] + n[b] - common)) & (grp[a] != grp[b])
+        a, b = a[ok], b[ok]
+        one = np.unique(a * len(n) + grp[b], return_index=True)[1]
+        best.append(np.stack([node[a[one]], node[b[one]]]))
     out = np.concatenate(best, axis=1) if best else np.zeros((2, 0), np.int64)
     last = table.filter(pa.array((run == run[-1]) & (role == 0))) if len(run) else table
     return pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["a", "b"]), last
@@ -250,28 +256,36 @@ def near_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     nodes = index.select("node").distinct()
     keys = tables.write(whole_sets(docs.select("id", "text"), size, nodes))
 
-    groups = nodes.select("node", F.col("node").alias("grp"))
-    first = F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("grp"), F.col("n").alias("low"), F.col("reach").alias("high"))
-    pivot = index.groupBy("key").agg(F.min(first).alias("p")).select("key", "p.grp", "p.low", "p.high")
+    first = F.struct(F.xxhash64("node").alias("h"), F.col("node").alias("host"), F.col("n").alias("low"), F.col("reach").alias("high"))
+    frequent = index.groupBy("key").agg(F.min(first).alias("p"), F.count("*").alias("df")).select("key", "p.*", "df")
+    frequent = tables.write(frequent.drop("h"))
     enough = F.sum("weight") >= COMBINATION
     within = "low <= reach and n <= high"
-    visits = (index.join(pivot, "key").filter("node <> grp").filter(within).groupBy("node", "grp").agg(enough.alias("ok"))
-              .filter("ok").select("node", "grp"))
-    links = tables.write(linked(tables.write(visits), groups, keys, percent))
+    visits = (index.join(frequent, "key").filter("node <> host").filter(within).groupBy("node", "host")
+              .agg(enough.alias("ok")).filter("ok").select("host", "node", F.col("node").alias("grp")))
+    alone = nodes.select(F.col("node").alias("host"), "node", F.col("node").alias("grp"))
+    links = tables.write(linked(tables.write(visits), alone, keys, percent))
+    family = (index.join(frequent, "key").groupBy("node")
+              .agg(F.max(F.struct("df", "key"))["key"].alias("family")))
     for last in (False, True):
         found = components(links, tables).select(F.col("id").alias("node"), F.col("component").alias("to"))
-        groups = tables.write(nodes.join(found, "node", "left").select("node", F.coalesce("to", "node").alias("grp")))
-        size_of = groups.groupBy("grp").agg(F.count("*").alias("size"))
-        order = F.struct("size", "grp")
-        placed = index.join(groups, "node").join(size_of, "grp").select("key", "node", "weight", "n", "reach", order.alias("own"))
-        # A group is within reach if one of its smallest size and largest reach would be.
-        targets = placed.groupBy("key", F.col("own").alias("other")).agg(F.min("n").alias("low"), F.max("reach").alias("high"))
+        groups = nodes.join(found, "node", "left").select("node", F.coalesce("to", "node").alias("grp"))
+        groups = groups.join(groups.groupBy("grp").agg(F.count("*").alias("size")), "grp")
+        host = F.col("grp")
+        if last:
+            # Groups of other sizes are other families: a large group's texts need not visit each other.
+            groups = groups.join(family, "node")
+            host = F.xxhash64("family", F.floor(F.log2("size")))
+        groups = tables.write(groups.select("node", "grp", F.struct("size", "grp").alias("own"), host.alias("host")))
+        placed = index.join(groups, "node")
+        # A host is within reach if a text of its smallest size and largest reach would be.
+        targets = placed.groupBy("key", "host").agg(F.max("own").alias("other"), F.min("n").alias("low"), F.max("reach").alias("high"))
         if not last:
-            largest = F.max(F.struct("other", "low", "high")).alias("t")
+            largest = F.max(F.struct("other", "host", "low", "high")).alias("t")
             targets = targets.groupBy("key").agg(largest).select("key", "t.*")
-        visits = (placed.join(targets, "key").filter("own < other").filter(within).groupBy("node", F.col("other.grp").alias("grp"))
-                  .agg(enough.alias("ok")).filter("ok").select("node", "grp"))
-        links = tables.write(links.union(linked(tables.write(visits), groups, keys, percent)))
+        visits = (placed.drop("host").join(targets, "key").filter("own < other").filter(within).groupBy("node", "grp", "host")
+                  .agg(enough.alias("ok")).filter("ok").select("host", "node", "grp"))
+        links = tables.write(links.union(linked(tables.write(visits), groups.select("host", "node", "grp"), keys, percent)))
 
     found = components(links, tables).select(F.col("id").alias("node"), F.col("component").alias("to"))
     per_text = sets.filter("level = 0 or n * 3 > %d" % (SHORT * 4)).select("id", "n", "node")
