@@ -1,32 +1,21 @@
 """Exact nearest words by cosine similarity.
 
-The candidate vectors are normalised, sorted by word (byte order) and shipped
-to the executors as one broadcast matrix whose size is checked first. Query
-words are scored in Arrow batches with one matrix product per batch, and only
-the top k per word leave the task. No pair table is ever materialised.
-
-Above the broadcast bound both sides are cut into bounded blocks and every
-(query block, candidate block) pair is scored in one group; each group keeps
-its own top k and a final per-word ranking merges them.
+Query words and candidates are each cut into tiles of bounded size. Every pair of tiles is
+scored in one group with one matrix product and keeps its own top k per word; a final
+ranking per word merges them. No table of word pairs is ever materialised, and a task
+holds one tile of each side, whatever the size of the tables.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from moodflow.session import ship_package
 
-# Candidate matrices up to this many numbers are broadcast (8 bytes each).
-MAX_BROADCAST_VALUES = 40_000_000
-BLOCK_ROWS = 100_000
-
-RESULT_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()), T.StructField("rank", T.IntegerType()),
-    T.StructField("neighbour", T.StringType()), T.StructField("cosine", T.DoubleType())])
+# Rows of a tile on either side.
+TILE_ROWS = 2_048
 
 
 def _top_k(q_words, q_mat, c_words, c_mat, k):
@@ -74,66 +63,37 @@ def nearest_words(spark: SparkSession, queries: DataFrame, candidates: DataFrame
     """For each (word, vector) of ``queries``: its k most similar candidate words.
 
     Ties are broken by candidate word in byte order; all-zero candidates are skipped.
+    Rows are repeated once per tile of the other side, never per pair.
     """
     ship_package(spark)
-    n_cand = candidates.count()
-    dim = candidates.select(F.size("vector")).first()[0] if n_cand else 0
-    if n_cand * max(dim, 1) <= MAX_BROADCAST_VALUES:
-        words, mat = _candidate_arrays(candidates.select("word", "vector").collect())
-        shared = spark.sparkContext.broadcast((words, mat))
-
-        def score(batches):
-            c_words, c_mat = shared.value
-            for batch in batches:
-                q_words = batch.column("word").to_pylist()
-                q_mat = np.asarray(batch.column("vector").to_pylist(), dtype=np.float64)
-                q_mat = q_mat.reshape(len(q_words), -1)
-                w, r, n, c = _top_k(q_words, q_mat, c_words, c_mat, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(w, pa.string()), pa.array(r, pa.int32()),
-                     pa.array(n, pa.string()), pa.array(c, pa.float64())],
-                    schema=pa.schema([("word", pa.string()), ("rank", pa.int32()),
-                                      ("neighbour", pa.string()), ("cosine", pa.float64())]))
-
-        return queries.select("word", "vector").mapInArrow(score, RESULT_SCHEMA)
-    return _blocked_nearest(queries, candidates, k)
-
-
-def _blocked_nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Block route for candidate tables too large to broadcast.
-
-    Queries and candidates are each hashed into blocks of at most ``BLOCK_ROWS``;
-    every (query block, candidate block) pair is one group holding one block of
-    each side (rows are replicated once per block of the other side, never per
-    pair), each group keeps its own top k per query word, and a final ranking
-    per word merges the groups.
-    """
-    n_cand = max(1, -(-candidates.count() // BLOCK_ROWS))
-    n_query = max(1, -(-queries.count() // BLOCK_ROWS))
+    n_cand = max(1, -(-candidates.count() // TILE_ROWS))
+    n_query = max(1, -(-queries.count() // TILE_ROWS))
     cand = candidates.select(
         "word", "vector",
-        F.pmod(F.xxhash64("word"), F.lit(n_cand)).alias("_cblock"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query - 1).cast("long"))).alias("_qblock"),
+        F.pmod(F.xxhash64("word"), F.lit(n_cand)).alias("_ctile"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_query - 1).cast("long"))).alias("_qtile"),
         F.lit(1).alias("_side"))
     qry = queries.select(
         "word", "vector",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cand - 1).cast("long"))).alias("_cblock"),
-        F.pmod(F.xxhash64("word"), F.lit(n_query)).alias("_qblock"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_cand - 1).cast("long"))).alias("_ctile"),
+        F.pmod(F.xxhash64("word"), F.lit(n_query)).alias("_qtile"),
         F.lit(0).alias("_side"))
     both = cand.unionByName(qry)
     partial_schema = "word string, rank int, neighbour string, cosine double"
 
-    def per_block(pdf):
+    def per_tile(pdf):
         import pandas as pd
 
         c = pdf[pdf["_side"] == 1]
         q = pdf[pdf["_side"] == 0]
+        if c.empty or q.empty:
+            return pd.DataFrame({"word": [], "rank": [], "neighbour": [], "cosine": []})
         words, mat = _candidate_arrays(list(zip(c["word"], c["vector"])))
         qm = np.asarray(list(q["vector"]), dtype=np.float64).reshape(len(q), -1)
         w, r, n, cs = _top_k(list(q["word"]), qm, words, mat, k)
         return pd.DataFrame({"word": w, "rank": r, "neighbour": n, "cosine": cs})
 
-    partial = both.groupBy("_qblock", "_cblock").applyInPandas(per_block, partial_schema)
+    partial = both.groupBy("_qtile", "_ctile").applyInPandas(per_tile, partial_schema)
     w = Window.partitionBy("word").orderBy(F.col("cosine").desc(), F.col("neighbour").asc())
     return partial.withColumn("rank", F.row_number().over(w).cast("int")).filter(
         F.col("rank") <= k)

@@ -127,7 +127,7 @@ def test_cnn_routes_agree(spark):
             assert abs(a[k] - b[k]) < 1e-12
 
 
-def test_nearest_word_routes_agree(spark):
+def test_nearest_words_do_not_depend_on_tiles(spark, monkeypatch):
     import numpy as np
 
     from moodflow.operators import neighbours
@@ -139,23 +139,19 @@ def test_nearest_word_routes_agree(spark):
     cand = spark.createDataFrame([(w, [float(x) for x in v]) for w, v in zip(words, vecs)],
                                  "word string, vector array<double>")
     queries = cand.filter("word < 'w10'")
-    broadcast = neighbours.nearest_words(spark, queries, cand, 3).collect()
-    old = neighbours.BLOCK_ROWS
-    neighbours.BLOCK_ROWS = 4
-    try:
-        blocked = neighbours._blocked_nearest(queries, cand, 3).collect()
-    finally:
-        neighbours.BLOCK_ROWS = old
+    whole = neighbours.nearest_words(spark, queries, cand, 3).collect()
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 4)
+    tiled = neighbours.nearest_words(spark, queries, cand, 3).collect()
     key = lambda r: (r["word"], r["rank"])
-    a = sorted(((r["word"], r["rank"], r["neighbour"], round(r["cosine"], 12)) for r in broadcast))
-    b = sorted(((r["word"], r["rank"], r["neighbour"], round(r["cosine"], 12)) for r in blocked))
+    a = sorted(((r["word"], r["rank"], r["neighbour"], round(r["cosine"], 12)) for r in whole))
+    b = sorted(((r["word"], r["rank"], r["neighbour"], round(r["cosine"], 12)) for r in tiled))
     assert a == b and len(a) == 9 * 3
     # Brute force for one word.
     unit = vecs / np.where(np.linalg.norm(vecs, axis=1, keepdims=True) == 0, 1,
                            np.linalg.norm(vecs, axis=1, keepdims=True))
     sims = [(-(unit[0] @ unit[j]), words[j]) for j in range(30) if j not in (0, 7)]
     want = [w for _, w in sorted(sims)[:3]]
-    assert [r["neighbour"] for r in sorted(broadcast, key=key) if r["word"] == "w00"] == want
+    assert [r["neighbour"] for r in sorted(whole, key=key) if r["word"] == "w00"] == want
     del key
 
 
