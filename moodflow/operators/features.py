@@ -4,160 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from moodflow.operators.joins import lookup_join
+from moodflow.operators.blocks import map_with_vectors
 
 PAD_LENGTH = 40
+POOL_CHUNK_TOKENS = 20_000
 
 
-def lookup_vectors(stemmed: DataFrame, vectors: DataFrame, dim: int,
-                   vector_rows: int | None = None) -> DataFrame:
+def lookup_vectors(stemmed: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
     """Attach each token's vector by exact stem match: (..., hit, vector); misses get zeros."""
     v = vectors.select(F.col("word").alias("stem"), F.col("vector").alias("_vec"))
-    joined = lookup_join(stemmed, v, "stem", "left", small_rows=vector_rows)
+    joined = stemmed.join(v, "stem", "left")
     return joined.withColumn("hit", F.col("_vec").isNotNull()).withColumn(
         "vector", F.coalesce(F.col("_vec"), F.array_repeat(F.lit(0.0), dim))).drop("_vec")
 
 
-def mean_pool(stemmed: DataFrame, cleaned: DataFrame, vectors: DataFrame, keys: Sequence[str],
-              dim: int, vector_rows: int | None = None) -> DataFrame:
+def mean_pool(cleaned: DataFrame, dictionary: DataFrame, vectors: DataFrame, keys: Sequence[str],
+              dim: int) -> DataFrame:
     """Element-wise mean of each text's token vectors: (keys..., features).
 
-    Only hits are joined and summed (misses add zeros), then the sum is divided
-    by the text's full token count, so misses still count in the divisor. The
-    vectors are joined as ``dim`` plain columns and summed with one ``sum`` per
-    dimension: a code-generated hash aggregate with partial aggregation, so
-    only one row of sums per text crosses the shuffle.
+    Tokens without a vector add zeros and count in the divisor. Null texts have null features.
     """
-    v = vectors.select(F.col("word").alias("stem"),
-                       *[F.col("vector")[i].alias(f"_v{i}") for i in range(dim)])
-    hits = lookup_join(stemmed.select(*keys, "stem"), v, "stem", "inner", small_rows=vector_rows)
-    sums = hits.groupBy(*keys).agg(*[F.sum(f"_v{i}").alias(f"_s{i}") for i in range(dim)])
-    base = cleaned.filter(F.col("n_tokens").isNotNull()).select(*keys, "n_tokens")
-    pooled = base.join(sums, list(keys), "left")
-    n = F.col("n_tokens")
-    features = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / n for i in range(dim)])
-    return pooled.select(*keys, features.alias("features"))
-
-
-def lookup_token_ids(stemmed: DataFrame, ids: DataFrame, unknown_id, id_rows: int | None = None
-                     ) -> DataFrame:
+    v = vectors.select(F.col("word").alias("stem"), "vector")
+    hits = dictionary.join(v, "stem").select(F.col("token").alias("item"), "vector")
+
+    def means(places: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(sizes), dim))
+        row_of = np.repeat(np.arange(len(sizes)), sizes)
+        for start in range(0, len(places), POOL_CHUNK_TOKENS):
+            part = slice(start, start + POOL_CHUNK_TOKENS)
+            # The tokens of a text are adjacent.
+            first = np.flatnonzero(np.diff(row_of[part], prepend=-1))
+            sums[row_of[part][first]] += np.add.reduceat(table[places[part]], first, axis=0)
+        return sums / np.maximum(sizes, 1)[:, None]
+
+    field = T.StructField("features", T.ArrayType(T.DoubleType()))
+    return map_with_vectors(cleaned, keys, "tokens", hits, dim, means, field)
+
+
+def lookup_token_ids(stemmed: DataFrame, ids: DataFrame, unknown_id: int) -> DataFrame:
     """Map stems to vocabulary ids, unknown stems to ``unknown_id``: (..., token_id)."""
     i = ids.select(F.col("word").alias("stem"), F.col("token_id").alias("_id"))
-    joined = lookup_join(stemmed, i, "stem", "left", small_rows=id_rows)
-    unk = unknown_id if not isinstance(unknown_id, int) else F.lit(unknown_id)
-    return joined.withColumn("token_id", F.coalesce(F.col("_id"), unk).cast("int")).drop("_id")
+    joined = stemmed.join(i, "stem", "left")
+    return joined.withColumn("token_id", F.coalesce(F.col("_id"), F.lit(unknown_id)).cast("int")).drop("_id")
 
 
-def encode_sequences(stemmed: DataFrame, ids: DataFrame, keys: Sequence[str], vocab_size: int,
-                     pad_length: int = PAD_LENGTH, id_rows: int | None = None) -> DataFrame:
+def encode_sequences(cleaned: DataFrame, dictionary: DataFrame, ids: DataFrame, keys: Sequence[str],
+                     vocab_size: int, pad_length: int = PAD_LENGTH) -> DataFrame:
     """Fixed-length id sequences: (keys..., token_ids).
 
-    The first ``pad_length`` tokens are kept (the cut happens before the join),
-    mapped to ids (unknown: V) and padded on the right with V + 1.
+    The first ``pad_length`` tokens are kept, mapped to ids (unknown: V) and padded on the
+    right with V + 1. Null texts have a null sequence.
     """
-    head = stemmed.filter(F.col("pos") < pad_length).select(*keys, "pos", "stem")
-    with_ids = lookup_token_ids(head, ids, vocab_size, id_rows=id_rows)
-    grouped = with_ids.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("_pairs"))
-    seq = F.transform("_pairs", lambda p: p["token_id"])
-    padded = F.concat(seq, F.array_repeat(F.lit(vocab_size + 1).cast("int"),
-                                          F.lit(pad_length) - F.size(seq)))
-    return grouped.select(*keys, padded.alias("token_ids"))
-
-
-def embed_sequences(sequences: DataFrame, table: DataFrame, keys: Sequence[str],
-                    table_rows: int | None = None) -> DataFrame:
-    """One row per (keys..., pos): token_id and its embedding vector; no position is lost."""
-    exploded = sequences.select(*keys, F.posexplode("token_ids").alias("pos", "token_id"))
-    t = table.select("token_id", "vector")
-    return lookup_join(exploded, t, "token_id", "left", small_rows=table_rows).select(
-        *keys, F.col("pos").cast("int").alias("pos"), "token_id", "vector")
+    # One more than the id, so that the zero of a missing token is told apart from the first id.
+    i = ids.select(F.col("word").alias("stem"), F.array((F.col("token_id") + 1).cast("double")).alias("vector"))
+    known = dictionary.join(i, "stem").select(F.col("token").alias("item"), "vector")
+    heads = cleaned.withColumn("tokens", F.slice("tokens", 1, pad_length))
 
+    def encode(places: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> np.ndarray:
+        found = table[places, 0].astype(np.int32) - 1
+        out = np.full((len(sizes), pad_length), vocab_size + 1, np.int32)
+        out[np.arange(pad_length) < sizes[:, None]] = np.where(found < 0, vocab_size, found)
+        return out
 
-# Hit tables (token -> vector) up to this many numbers are broadcast for pooling.
-MAX_POOL_BROADCAST_VALUES = 40_000_000
-POOL_CHUNK_TOKENS = 20_000
-
-
-def hit_vectors(dictionary: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(token, vector) for every distinct token whose stem has a vector."""
-    v = vectors.select(F.col("word").alias("stem"), "vector")
-    return dictionary.join(v, "stem").select("token", "vector")
-
+    field = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+    return map_with_vectors(heads, keys, "tokens", known, 1, encode, field)
 
-def mean_pool_arrow(spark, cleaned: DataFrame, hits: DataFrame, keys: Sequence[str], dim: int
-                    ) -> DataFrame:
-    """Mean pooling as one map-only pass over the cleaned table.
 
-    The (token -> vector) table of hits is broadcast (its size is checked by
-    ``mean_pool_auto``); each Arrow batch looks its tokens up with a vectorised
-    ``index_in``, sums each text's vectors in bounded chunks and divides by the
-    token count. No token rows are exploded or shuffled.
-    """
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-    from pyspark.sql import types as T
-
-    from moodflow.session import ship_package
-
-    ship_package(spark)
-    rows = hits.collect()
-    words = pa.array([r["token"] for r in rows], pa.string())
-    mat = np.zeros((len(rows) + 1, dim))  # last row: zeros for misses
-    for i, r in enumerate(rows):
-        mat[i] = r["vector"]
-    shared = spark.sparkContext.broadcast((words, mat))
-    fields = [cleaned.schema[k] for k in keys]
-    schema = T.StructType(fields + [T.StructField("features", T.ArrayType(T.DoubleType()))])
-
-    def pool(batches):
-        table_words, table = shared.value
-        miss = len(table) - 1
-        for batch in batches:
-            n = batch.num_rows
-            tokens = batch.column("tokens")
-            valid = np.asarray(tokens.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
-            counts = np.asarray(pc.fill_null(pc.list_value_length(tokens), 0)
-                                .to_numpy(zero_copy_only=False), dtype=np.int64)
-            flat = tokens.flatten()
-            idx = pc.fill_null(pc.index_in(flat, value_set=table_words), miss)
-            idx = np.asarray(idx.to_numpy(zero_copy_only=False), dtype=np.int64)
-            sums = np.zeros((n, dim))
-            row_of = np.repeat(np.arange(n), counts)
-            for start in range(0, len(idx), POOL_CHUNK_TOKENS):
-                part = slice(start, start + POOL_CHUNK_TOKENS)
-                _accumulate(sums, row_of[part], table[idx[part]])
-            feats = sums / np.maximum(counts, 1)[:, None]
-            out = pa.array([list(map(float, f)) if ok else None for f, ok in zip(feats, valid)],
-                           pa.list_(pa.float64()))
-            arrays = [batch.column(k) for k in keys] + [out]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keys, "features"])
-
-    return cleaned.filter(F.col("tokens").isNotNull()).select(*keys, "tokens").mapInArrow(
-        pool, schema)
-
-
-def _accumulate(sums, rows, values):
-    """sums[rows[i]] += values[i], with rows non-decreasing (tokens of a text are adjacent)."""
-    import numpy as np
-
-    if len(rows) == 0:
-        return
-    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
-    sums[rows[starts]] += np.add.reduceat(values, starts, axis=0)
-
-
-def mean_pool_auto(spark, stemmed: DataFrame, cleaned: DataFrame, dictionary: DataFrame,
-                   vectors: DataFrame, keys: Sequence[str], dim: int,
-                   vector_rows: int | None = None) -> DataFrame:
-    """Mean pooling through the broadcast hit table when its size is within the bound,
-    else through the relational join and aggregation."""
-    hits = hit_vectors(dictionary, vectors)
-    n_hits = hits.count()
-    if n_hits * dim <= MAX_POOL_BROADCAST_VALUES:
-        return mean_pool_arrow(spark, cleaned, hits, keys, dim)
-    return mean_pool(stemmed, cleaned, vectors, keys, dim, vector_rows)
+def embed_sequences(sequences: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per (keys..., pos): token_id and its embedding vector; no position is lost."""
+    exploded = sequences.select(*keys, F.posexplode("token_ids").alias("pos", "token_id"))
+    return exploded.join(table.select("token_id", "vector"), "token_id", "left").select(
+        *keys, F.col("pos").cast("int").alias("pos"), "token_id", "vector")

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodflow.session import fresh_path
+
 DEFAULT_PREFIX_LEN = 4
 
 
@@ -54,26 +56,22 @@ def rank_by_key(df: DataFrame, key: str, tiebreak: str, out_col: str = "pos",
     return ranked.drop("_bucket", "_offset")
 
 
-def rank_by_order(df: DataFrame, order: Sequence[Column], bucket: Column,
-                  out_col: str = "rank", limit: int | None = None) -> DataFrame:
-    """0-based place of each row under ``order``, computed per bucket.
+def rank_by_order(df: DataFrame, order: Sequence[Column], out_col: str = "rank") -> DataFrame:
+    """0-based place of each row under ``order``, which should leave few ties.
 
-    ``bucket`` must be a coarsening of ``order`` (rows of a smaller bucket come
-    first), e.g. ``struct(-n, substring(word, 1, 2))`` for order (n desc, word).
-    The bucket table is small; rows are sorted only inside their bucket.
+    The sorted rows are written, each with its partition and its place there. Only the
+    partitions' sizes are summed in one task.
     """
-    bucketed = df.withColumn("_bucket", bucket)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    if limit is not None:
-        offsets = offsets.filter(F.col("_offset") < limit)
-    ranked = bucketed.join(F.broadcast(offsets), "_bucket")
-    inner = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = ranked.withColumn(out_col, F.col("_offset") + F.row_number().over(inner) - 1)
-    if limit is not None:
-        ranked = ranked.filter(F.col(out_col) < limit)
-    return ranked.drop("_bucket", "_offset")
+    path = fresh_path(df.sparkSession, "sorted")
+    # The low 33 bits of the id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_place": place}).write.parquet(path)
+    ranked = df.sparkSession.read.parquet(path)
+    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranked.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    ranked = ranked.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(out_col, F.col("_offset") + F.col("_place")).drop("_part", "_place", "_offset")
 
 
 def number_rows_in_storage_order(df: DataFrame, file_col: str, out_col: str) -> DataFrame:

@@ -1,12 +1,7 @@
-"""Scoring with fixed weights, vectorised per Arrow batch.
-
-Weights are small and of fixed size, so they are broadcast. The convolutional
-model also needs the embedding table (V + 2 rows); it is broadcast only when
-its size is within ``MAX_EMBEDDING_VALUES``. Above that bound the features are
-computed relationally (``cnn_outputs_relational``): token positions join a
-per-token projection table (one row per token id, the dot products of its
-vector with every filter slice), and each row's windows are summed from its
-projected positions.
+"""Scoring with fitted or fixed weights, vectorised per Arrow batch.
+
+Weights are small and of fixed size, so they are broadcast. The embedding rows of the
+convolutional model travel to the blocks of posts that use them.
 """
 
 from __future__ import annotations
@@ -20,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodflow.operators import nn
+from moodflow.operators.blocks import map_with_vectors, numbers
 from moodflow.session import ship_package
 
-# Embedding tables up to this many numbers are broadcast (8 bytes each).
-MAX_EMBEDDING_VALUES = 60_000_000
 ARROW_CHUNK_ROWS = 512
 
 
@@ -34,12 +28,6 @@ def _matrix(col: pa.Array, n: int) -> np.ndarray:
     return np.asarray(values, dtype=np.float64).reshape(n, -1)
 
 
-def _ints(col: pa.Array, n: int) -> np.ndarray:
-    if n == 0:
-        return np.zeros((0, 0), dtype=np.int64)
-    return np.asarray(col.flatten().to_numpy(zero_copy_only=False), dtype=np.int64).reshape(n, -1)
-
-
 def _out_schema(df: DataFrame, keys: Sequence[str], extra: list[T.StructField]) -> T.StructType:
     fields = [df.schema[k] for k in keys]
     return T.StructType(fields + extra)
@@ -82,162 +70,35 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 def embedding_matrix(table: DataFrame) -> np.ndarray:
-    """The embedding table as a dense (V+2, D) array ordered by token_id (size-checked)."""
-    stats = table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
-    n, d = int(stats["n"] or 0), int(stats["d"] or 0)
-    if n * d > MAX_EMBEDDING_VALUES:
-        raise MemoryError(f"embedding table of {n} x {d} exceeds the broadcast bound")
-    rows = table.select("token_id", "vector").collect()
-    mat = np.zeros((n, d))
-    for r in rows:
-        mat[r["token_id"]] = r["vector"]
-    return mat
-
+    """The embedding table as a dense (V+2, D) array ordered by token_id, for training.
 
-def embedding_fits(table: DataFrame) -> bool:
-    stats = table.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("d")).first()
-    return int(stats["n"] or 0) * int(stats["d"] or 0) <= MAX_EMBEDDING_VALUES
+    The vocabulary comes from the training texts, of which a fit takes a fixed number, so
+    the table does not grow with the export.
+    """
+    rows = table.orderBy("token_id").select("vector").toArrow()["vector"]
+    return np.asarray(numbers(rows).flatten()).reshape(len(rows), -1)
 
 
-def cnn_outputs(spark: SparkSession, df: DataFrame, params: dict, emb: np.ndarray,
+def cnn_outputs(spark: SparkSession, df: DataFrame, params: dict, table: DataFrame,
                 keys: Sequence[str], output: str = "probability", tokens: str = "token_ids"
                 ) -> DataFrame:
-    """(keys..., features) or (keys..., probability) from id sequences."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast((params, emb))
-    if output == "features":
-        extra = [T.StructField("features", T.ArrayType(T.DoubleType()))]
-    else:
-        extra = [T.StructField("probability", T.DoubleType())]
-    schema = _out_schema(df, keys, extra)
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
+    """(keys..., features) or (keys..., probability) from id sequences; a null sequence gives null."""
+    shared = spark.sparkContext.broadcast(params)
+    dim = params[f"cnn.conv{nn.cnn_widths(params)[0]}.weight"].shape[-1]
+    width = params["cnn.out.weight"].shape[1]
 
-    def run(batches):
-        p, e = shared.value
-        for batch in batches:
-            n = batch.num_rows
-            col = batch.column(tokens)
-            valid = np.asarray(col.is_valid().to_numpy(zero_copy_only=False), dtype=bool)
-            toks = _ints(col.filter(pa.array(valid)), int(valid.sum()))
-            outs = []
-            for start in range(0, len(toks), ARROW_CHUNK_ROWS):
-                chunk = toks[start:start + ARROW_CHUNK_ROWS]
-                if output == "features":
-                    outs.append(nn.conv_pool(p, e, chunk)[0])
-                else:
-                    outs.append(nn.cnn_forward(p, e, chunk)[0])
-            arrays = [batch.column(k) for k in keys]
-            if output == "features":
-                width = len(nn.cnn_widths(p)) * p[f"cnn.conv{nn.cnn_widths(p)[0]}.bias"].shape[0]
-                full = np.zeros((n, width))
-                if outs:
-                    full[valid] = np.concatenate(outs)
-                lists = [list(map(float, r)) if ok else None for r, ok in zip(full, valid)]
-                arrays.append(pa.array(lists, pa.list_(pa.float64())))
-            else:
-                prob = np.full(n, np.nan)
-                if outs:
-                    prob[valid] = np.concatenate(outs)
-                arrays.append(pa.array(prob, pa.float64(), mask=~valid))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+    def run(places: np.ndarray, sizes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        p = shared.value
+        forward = nn.conv_pool if output == "features" else nn.cnn_forward
+        rows = places.reshape(len(sizes), -1) if len(sizes) else places
+        outs = [forward(p, vectors, rows[i:i + ARROW_CHUNK_ROWS])[0] for i in range(0, len(rows), ARROW_CHUNK_ROWS)]
+        return np.concatenate(outs) if outs else np.zeros((0, width) if output == "features" else 0)
 
-    return df.select(*keys, tokens).mapInArrow(run, schema)
+    kind = T.ArrayType(T.DoubleType()) if output == "features" else T.DoubleType()
+    items = table.select(F.col("token_id").alias("item"), "vector")
+    return map_with_vectors(df, keys, tokens, items, dim, run, T.StructField(output, kind))
 
 
 def predicted(probability: str = "probability", threshold: float = 0.5) -> F.Column:
     """1 when the probability is strictly above the threshold, else 0 (null stays null)."""
     return (F.col(probability) > F.lit(threshold)).cast("int")
-
-
-def token_projections(spark: SparkSession, table: DataFrame, params: dict) -> DataFrame:
-    """(token_id, proj): each embedding row times every filter slice (C channels).
-
-    Computed in Arrow batches over the table with the broadcast filters (the
-    filters are fixed-size; the table is never collected).
-    """
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(params)
-    schema = T.StructType([T.StructField("token_id", T.IntegerType()),
-                           T.StructField("proj", T.ArrayType(T.DoubleType()))])
-    arrow_schema = pa.schema([("token_id", pa.int32()), ("proj", pa.list_(pa.float64()))])
-
-    def project(batches):
-        stacked, _ = nn.stacked_filters(shared.value)
-        for batch in batches:
-            n = batch.num_rows
-            vec = _matrix(batch.column("vector"), n)
-            out = vec @ stacked if n else np.zeros((0, stacked.shape[1]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("token_id").cast(pa.int32()),
-                 pa.array([list(map(float, r)) for r in out], pa.list_(pa.float64()))],
-                schema=arrow_schema)
-
-    return table.select("token_id", "vector").mapInArrow(project, schema)
-
-
-def cnn_outputs_relational(spark: SparkSession, df: DataFrame, params: dict, table: DataFrame,
-                           keys: Sequence[str], output: str = "probability",
-                           tokens: str = "token_ids") -> DataFrame:
-    """CNN features or probabilities without broadcasting the embedding table.
-
-    Token positions join the per-token projection table (a shuffle join; the
-    padding and unknown ids, the hottest keys, are few rows and go through a
-    broadcast join instead), and each row's projected positions are regrouped
-    (at most the sequence length per row) and pooled in Arrow batches.
-    """
-    ship_package(spark)
-    proj = token_projections(spark, table, params)
-    special_ids = table.filter(F.col("kind").isin("unk", "pad")).select("token_id")
-    special = proj.join(special_ids, "token_id", "left_semi")
-    regular = proj.join(special_ids, "token_id", "left_anti")
-    cells = df.filter(F.col(tokens).isNotNull()).select(
-        *keys, F.posexplode(tokens).alias("pos", "token_id"))
-    hot = cells.join(F.broadcast(special), "token_id")
-    rest = cells.join(regular, "token_id")
-    joined = hot.unionByName(rest)
-    grouped = joined.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "proj"))).alias("_cells"))
-    rows = grouped.select(*keys, F.transform("_cells", lambda c: c["proj"]).alias("_proj"))
-    shared = spark.sparkContext.broadcast(params)
-    if output == "features":
-        extra = [T.StructField("features", T.ArrayType(T.DoubleType()))]
-    else:
-        extra = [T.StructField("probability", T.DoubleType())]
-    schema = _out_schema(df, keys, extra)
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-
-    def pool(batches):
-        p = shared.value
-        _, starts = nn.stacked_filters(p)
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            cells_col = batch.column("_proj")
-            length = len(cells_col[0].as_py())
-            flat = cells_col.flatten().flatten().to_numpy(zero_copy_only=False)
-            q = np.asarray(flat, dtype=np.float64).reshape(n, length, -1).transpose(2, 0, 1)
-            feats, _ = nn.pool_projections(p, np.ascontiguousarray(q), starts)
-            feats = np.concatenate(feats, axis=1)
-            arrays = [batch.column(k) for k in keys]
-            if output == "features":
-                arrays.append(pa.array([list(map(float, r)) for r in feats],
-                                       pa.list_(pa.float64())))
-            else:
-                z = feats @ p["cnn.out.weight"].T + p["cnn.out.bias"]
-                arrays.append(pa.array(nn.sigmoid(z[:, 0]), pa.float64()))
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    scored = rows.mapInArrow(pool, schema)
-    nulls = df.filter(F.col(tokens).isNull()).select(
-        *keys, F.lit(None).cast(extra[0].dataType).alias(extra[0].name))
-    return scored.unionByName(nulls)
-
-
-def cnn_outputs_for_table(spark: SparkSession, df: DataFrame, params: dict, table: DataFrame,
-                          keys: Sequence[str], output: str = "probability",
-                          tokens: str = "token_ids") -> DataFrame:
-    """Broadcast route when the embedding table is within the bound, else the relational one."""
-    if embedding_fits(table):
-        return cnn_outputs(spark, df, params, embedding_matrix(table), keys, output, tokens)
-    return cnn_outputs_relational(spark, df, params, table, keys, output, tokens)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.stem import with_porter_stem
 from moodflow.functions.text import split_tokens, with_clean_text
-from moodflow.operators.joins import lookup_join
 
 
 def clean_rows(df: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -41,7 +40,6 @@ def stem_dictionary(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     return with_porter_stem(distinct, "token", "stem")
 
 
-def stem_tokens(tokens: DataFrame, dictionary: DataFrame,
-                dictionary_rows: int | None = None) -> DataFrame:
+def stem_tokens(tokens: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach stems to token rows through the dictionary (no token row is lost)."""
-    return lookup_join(tokens, dictionary, "token", "left", small_rows=dictionary_rows)
+    return tokens.join(dictionary, "token", "left")

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.operators.ordering import rank_by_key
+from moodflow.operators.ordering import rank_by_order
 
 
 def extract_vocabulary(stemmed_tokens: DataFrame) -> DataFrame:
@@ -28,13 +28,8 @@ def restrict_vocabulary(vocabulary: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def vocabulary_ids(restricted: DataFrame) -> DataFrame:
-    """(word, token_id): 0-based place in UTF-8 byte order of the word.
-
-    Distributed numbering: words are bucketed by the hex of their first bytes
-    (hex order is byte order), so no single task sorts the whole vocabulary.
-    """
-    keyed = restricted.select("word", F.hex(F.encode("word", "UTF-8")).alias("_hex"))
-    ranked = rank_by_key(keyed, "_hex", "word", out_col="token_id", prefix_len=4)
+    """(word, token_id): 0-based place in UTF-8 byte order of the word."""
+    ranked = rank_by_order(restricted.select("word"), [F.col("word")], "token_id")
     return ranked.select("word", F.col("token_id").cast("int").alias("token_id"))
 
 

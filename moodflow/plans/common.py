@@ -101,7 +101,6 @@ def load_datasets(spark: SparkSession, data_dir: str, n_train: int = N_TRAIN,
 @dataclass
 class Vectors:
     table: DataFrame  # word, vector, line_no
-    rows: int
     dim: int
 
 
@@ -109,7 +108,7 @@ def word_vectors(spark: SparkSession, data_dir: str, dim: int = VECTOR_DIM) -> V
     """Parsed, de-duplicated word vectors, written once per job."""
     vectors, _ = parse_vector_lines(vector_lines(spark, data_dir), dim)
     table = materialize(spark, vectors, "vectors")
-    return Vectors(table, table.count(), dim)
+    return Vectors(table, dim)
 
 
 # ---------------------------------------------------------------------------
@@ -121,7 +120,6 @@ class TokenTables:
     cleaned: DataFrame  # keys..., clean, tokens, n_tokens
     stemmed: DataFrame  # keys..., pos, token, stem
     dictionary: DataFrame  # token, stem
-    dictionary_rows: int
 
 
 def clean_and_stem(spark: SparkSession, texts: DataFrame, keys: Sequence[str],
@@ -134,9 +132,7 @@ def clean_and_stem(spark: SparkSession, texts: DataFrame, keys: Sequence[str],
     cleaned = materialize(spark, clean_rows(texts, keys, text_col), "cleaned")
     tokens = token_rows(cleaned, keys)
     dictionary = materialize(spark, stem_dictionary(tokens), "stems")
-    n = dictionary.count()
-    stemmed = stem_tokens(tokens, dictionary, dictionary_rows=n)
-    return TokenTables(cleaned, stemmed, dictionary, n)
+    return TokenTables(cleaned, stem_tokens(tokens, dictionary), dictionary)
 
 
 def labelled_post_tokens(spark: SparkSession, data_dir: str) -> TokenTables:

@@ -16,7 +16,6 @@ from moodflow.functions.text import TAGS
 from moodflow.operators import features as feat
 from moodflow.operators import vocab as voc
 from moodflow.operators.dates import post_local_date, post_timestamp
-from moodflow.operators.joins import lookup_join
 from moodflow.operators.labels import binary_label
 from moodflow.operators.ordering import rank_by_order
 from moodflow.plans import common
@@ -110,42 +109,41 @@ def _labelled_with_vocabulary(spark: SparkSession, data_dir: str):
 def lookup_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
     vectors = common.word_vectors(spark, data_dir)
-    out = feat.lookup_vectors(posts.stemmed, vectors.table, vectors.dim, vectors.rows)
+    out = feat.lookup_vectors(posts.stemmed, vectors.table, vectors.dim)
     return out.select("line_no", F.col("pos").cast("int").alias("pos"), "stem", "hit", "vector")
 
 
 def mean_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
     vectors = common.word_vectors(spark, data_dir)
-    return feat.mean_pool_auto(spark, posts.stemmed, posts.cleaned, posts.dictionary,
-                               vectors.table, ["line_no"], vectors.dim, vectors.rows)
+    texts = posts.cleaned.filter("tokens is not null")
+    return feat.mean_pool(texts, posts.dictionary, vectors.table, ["line_no"], vectors.dim)
 
 
 def lookup_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, vocab, _ = _labelled_with_vocabulary(spark, data_dir)
-    out = feat.lookup_token_ids(posts.stemmed, vocab.ids, vocab.size, vocab.size)
+    out = feat.lookup_token_ids(posts.stemmed, vocab.ids, vocab.size)
     return out.select("line_no", F.col("pos").cast("int").alias("pos"), "stem", "token_id")
 
 
 def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, vocab, _ = _labelled_with_vocabulary(spark, data_dir)
-    return feat.encode_sequences(posts.stemmed, vocab.ids, ["line_no"], vocab.size,
-                                 PAD_LENGTH, vocab.size)
+    texts = posts.cleaned.filter("tokens is not null")
+    return feat.encode_sequences(texts, posts.dictionary, vocab.ids, ["line_no"], vocab.size)
 
 
 def embed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, vocab, _ = _labelled_with_vocabulary(spark, data_dir)
-    seqs = feat.encode_sequences(posts.stemmed, vocab.ids, ["line_no"], vocab.size,
-                                 PAD_LENGTH, vocab.size)
-    return feat.embed_sequences(seqs, vocab.table, ["line_no"], vocab.size + 2)
+    texts = posts.cleaned.filter("tokens is not null")
+    seqs = feat.encode_sequences(texts, posts.dictionary, vocab.ids, ["line_no"], vocab.size)
+    return feat.embed_sequences(seqs, vocab.table, ["line_no"])
 
 
 def pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job for the perceptron: (row_id, split, label, features), written."""
     pipe = dataset_pipeline(spark, data_dir)
-    pooled = feat.mean_pool_auto(spark, pipe.tokens.stemmed, pipe.tokens.cleaned,
-                                 pipe.tokens.dictionary, pipe.vectors.table, DATASET_KEYS,
-                                 pipe.vectors.dim, pipe.vectors.rows)
+    pooled = feat.mean_pool(pipe.tokens.cleaned.filter("tokens is not null"), pipe.tokens.dictionary,
+                            pipe.vectors.table, DATASET_KEYS, pipe.vectors.dim)
     out = pooled.select("row_id", "split", "label", "features")
     return common.materialize(spark, out, "pooled_features")
 
@@ -155,8 +153,8 @@ def build_sequence_features(spark: SparkSession, data_dir: str,
     """(sequence table, vocabulary): all splits encoded with the training vocabulary."""
     pipe = dataset_pipeline(spark, data_dir)
     vocab = train_vocabulary(spark, pipe)
-    seqs = feat.encode_sequences(pipe.tokens.stemmed, vocab.ids, DATASET_KEYS, vocab.size,
-                                 pad_length, vocab.size)
+    seqs = feat.encode_sequences(pipe.tokens.cleaned.filter("tokens is not null"), pipe.tokens.dictionary,
+                                 vocab.ids, DATASET_KEYS, vocab.size, pad_length)
     table = common.materialize(spark, seqs.select("row_id", "split", "label", "token_ids"),
                                "sequence_features")
     return table, vocab
@@ -175,8 +173,8 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = train_vocabulary(spark, pipe)
     vec = pipe.vectors.table.select(F.col("word").alias("stem"), F.lit(True).alias("_vh"))
     ids = vocab.ids.select(F.col("word").alias("stem"), F.lit(True).alias("_ih"))
-    t = lookup_join(pipe.tokens.stemmed, vec, "stem", "left", small_rows=pipe.vectors.rows)
-    t = lookup_join(t, ids, "stem", "left", small_rows=vocab.size)
+    t = pipe.tokens.stemmed.join(vec, "stem", "left")
+    t = t.join(ids, "stem", "left")
     per_token = t.groupBy("split").agg(
         F.count(F.lit(1)).alias("tokens"),
         F.count_if(F.col("_vh").isNotNull()).alias("vector_hits"),
@@ -190,23 +188,15 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stem_counts(stemmed: DataFrame) -> DataFrame:
-    occurrences = stemmed.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
-    docs = stemmed.select("line_no", "polarity", "stem").distinct().groupBy("stem").agg(
-        F.count(F.lit(1)).alias("docs"), F.count_if(F.col("polarity") == 4).alias("pos_docs"))
-    return occurrences.join(docs, "stem")
-
-
-def _frequency_bucket() -> F.Column:
-    # Coarsening of (n desc, stem asc): same n, then the first two characters.
-    return F.struct((-F.col("n")).alias("k"), F.substring("stem", 1, 2).alias("p"))
+    per_post = stemmed.groupBy("line_no", "polarity", "stem").agg(F.count("*").alias("k"))
+    return per_post.groupBy("stem").agg(
+        F.sum("k").alias("n"), F.count("*").alias("docs"), F.count_if(F.col("polarity") == 4).alias("pos_docs"))
 
 
 def stem_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
-    counts = _stem_counts(posts.stemmed)
-    ranked = rank_by_order(counts, [F.col("n").desc(), F.col("stem").asc()],
-                           _frequency_bucket(), "rank")
-    return ranked.select("stem", "n", "docs", "pos_docs", F.col("rank").cast("bigint"))
+    ranked = rank_by_order(_stem_counts(posts.stemmed), [F.col("n").desc(), F.col("stem").asc()], "rank")
+    return ranked.select("stem", "n", "docs", "pos_docs", "rank")
 
 
 def oov_stems(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -214,7 +204,7 @@ def oov_stems(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     posts = common.labelled_post_tokens(spark, data_dir)
     vectors = common.word_vectors(spark, data_dir)
     words = vectors.table.select(F.col("word").alias("stem"))
-    missing = lookup_join(posts.stemmed, words, "stem", "left_anti", small_rows=vectors.rows)
+    missing = posts.stemmed.join(words, "stem", "left_anti")
     counts = missing.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("stem").asc()).limit(k)
     # raw_hit: some token mapping to this stem equals a vector word.

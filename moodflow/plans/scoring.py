@@ -19,8 +19,7 @@ THRESHOLDS = [round(0.1 * i, 1) for i in range(1, 10)]
 def _mlp_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = fplans.pooled_features(spark, data_dir)
     params = load_tensors(common.model_weights(spark, data_dir), "mlp")
-    probs = sc.mlp_probabilities(spark, pooled, params, ["row_id", "split"])
-    return probs.join(pooled.select("row_id", "split", "label"), ["row_id", "split"])
+    return sc.mlp_probabilities(spark, pooled, params, ["row_id", "split", "label"])
 
 
 def mlp_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,13 +97,13 @@ def _cnn_inputs(spark: SparkSession, data_dir: str):
 
 def conv_features(spark: SparkSession, data_dir: str) -> DataFrame:
     seqs, params, table = _cnn_inputs(spark, data_dir)
-    return sc.cnn_outputs_for_table(spark, seqs, params, table, ["row_id", "split"],
+    return sc.cnn_outputs(spark, seqs, params, table, ["row_id", "split"],
                                     output="features")
 
 
 def cnn_score(spark: SparkSession, data_dir: str) -> DataFrame:
     seqs, params, table = _cnn_inputs(spark, data_dir)
-    return sc.cnn_outputs_for_table(spark, seqs, params, table, ["row_id", "split"])
+    return sc.cnn_outputs(spark, seqs, params, table, ["row_id", "split"])
 
 
 # ---------------------------------------------------------------------------
@@ -116,11 +115,9 @@ def score_posts_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = common.posts(spark, data_dir).select("line_no", F.col("tweet").alias("text"))
     tokens = common.clean_and_stem(spark, posts, ["line_no"])
     vectors = common.word_vectors(spark, data_dir)
-    pooled = feat.mean_pool_auto(spark, tokens.stemmed, tokens.cleaned, tokens.dictionary,
-                                 vectors.table, ["line_no"], vectors.dim, vectors.rows)
-    every = posts.select("line_no").join(pooled, "line_no", "left")
+    pooled = feat.mean_pool(tokens.cleaned, tokens.dictionary, vectors.table, ["line_no"], vectors.dim)
     params = load_tensors(common.model_weights(spark, data_dir), "mlp")
-    probs = sc.mlp_probabilities(spark, every, params, ["line_no"])
+    probs = sc.mlp_probabilities(spark, pooled, params, ["line_no"])
     out = probs.withColumn("predicted", sc.predicted())
     return common.materialize(spark, out, "predictions_mlp")
 
@@ -132,11 +129,10 @@ def score_posts_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     common.materialize(spark, vocab.table, "embedding_used")
     posts = common.posts(spark, data_dir).select("line_no", F.col("tweet").alias("text"))
     tokens = common.clean_and_stem(spark, posts, ["line_no"])
-    seqs = feat.encode_sequences(tokens.stemmed, vocab.ids, ["line_no"], vocab.size,
-                                 feat.PAD_LENGTH, vocab.size)
-    every = posts.select("line_no").join(seqs, "line_no", "left")
+    seqs = feat.encode_sequences(tokens.cleaned, tokens.dictionary, vocab.ids, ["line_no"], vocab.size)
+    seqs = common.materialize(spark, seqs, "sequences")
     params = load_tensors(common.model_weights(spark, data_dir), "cnn")
-    probs = sc.cnn_outputs_for_table(spark, every, params, vocab.table, ["line_no"])
+    probs = sc.cnn_outputs(spark, seqs, params, vocab.table, ["line_no"])
     out = probs.withColumn("predicted", sc.predicted())
     return common.materialize(spark, out, "predictions_cnn")
 

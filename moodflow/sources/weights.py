@@ -1,10 +1,9 @@
 """Model weight tables.
 
 Weights are stored one tensor per row: ``name`` ('model.layer.kind'), ``model``,
-``shape`` and the values flattened in row-major order. The tables are small and
-of fixed size (a few tens of thousands of numbers, plus an embedding table for
-fine-tuned models, whose size is checked by the caller), so loading them into
-NumPy on the driver for broadcasting is bounded.
+``shape`` and the values flattened in row-major order. The layers of a model fix
+its size (a few tens of thousands of numbers), whatever it is applied to, so the
+driver loads it into NumPy and broadcasts it.
 """
 
 from __future__ import annotations
@@ -21,26 +20,15 @@ WEIGHTS_SCHEMA = T.StructType([
     T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
 
-# Upper bound on the numbers a weight table may hold before it is refused for
-# loading onto the driver (tensor tables of the two models hold ~34K numbers).
-MAX_WEIGHT_VALUES = 50_000_000
-
 
 def read_weights(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WEIGHTS_SCHEMA).parquet(path)
 
 
 def load_tensors(weights: DataFrame, model: str | None = None) -> dict[str, np.ndarray]:
-    """Collect a weight table into NumPy arrays keyed by tensor name.
-
-    Refuses tables above ``MAX_WEIGHT_VALUES`` numbers, so an oversized table
-    fails clearly instead of exhausting the driver.
-    """
+    """The tensors of one model as NumPy arrays keyed by tensor name."""
     if model is not None:
         weights = weights.filter(F.col("model") == model)
-    total = weights.agg(F.sum(F.size("values"))).first()[0] or 0
-    if total > MAX_WEIGHT_VALUES:
-        raise ValueError(f"weight table holds {total} values, above {MAX_WEIGHT_VALUES}")
     out = {}
     for row in weights.select("name", "shape", "values").collect():
         arr = np.asarray(row["values"], dtype=np.float64)

@@ -45,15 +45,13 @@ def _batch_folder(out_dir: str, batch_id: int) -> str:
     return f"{out_dir}/batch_id={batch_id}"
 
 
-def _written_stems(spark: SparkSession, tokens: DataFrame, out_dir: str, batch_id: int
-                   ) -> DataFrame:
-    """The micro-batch's stem dictionary, written beside the sink and read back.
-
-    Writing it keeps the stemming expressions out of the join's plan.
-    """
-    path = f"{out_dir}_stems/batch_id={batch_id}"
-    stem_dictionary(tokens).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _tokens(spark: SparkSession, texts: DataFrame, out_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The micro-batch's cleaned texts and stem dictionary, written beside the sink, so that no rule runs twice."""
+    paths = [f"{out_dir}_{name}/batch_id={batch_id}" for name in ("cleaned", "stems")]
+    clean_rows(texts, ["line_no"]).write.mode("overwrite").parquet(paths[0])
+    cleaned = spark.read.parquet(paths[0])
+    stem_dictionary(token_rows(cleaned, ["line_no"])).write.mode("overwrite").parquet(paths[1])
+    return cleaned, spark.read.parquet(paths[1])
 
 
 def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -65,23 +63,17 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 # Continuous scoring
 
 
-def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, vector_rows: int,
-                 dim: int, params: dict, out_dir: str, checkpoint: str) -> None:
+def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, dim: int,
+                 params: dict, out_dir: str, checkpoint: str) -> None:
     """Score arriving posts with the perceptron; predictions land per micro-batch."""
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = batch.select("line_no", F.col("tweet").alias("text")).persist()
-        cleaned = clean_rows(posts, ["line_no"])
-        tokens = token_rows(cleaned, ["line_no"])
-        stems = _written_stems(spark, tokens, out_dir, batch_id)
-        stemmed = tokens.join(stems, "token", "left")
-        pooled = feat.mean_pool_auto(spark, stemmed, cleaned, stems, vectors, ["line_no"], dim,
-                                     vector_rows)
-        every = posts.select("line_no").join(pooled, "line_no", "left")
-        probs = mlp_probabilities(spark, every, params, ["line_no"])
+        texts = batch.select("line_no", F.col("tweet").alias("text"))
+        cleaned, stems = _tokens(spark, texts, out_dir, batch_id)
+        pooled = feat.mean_pool(cleaned, stems, vectors, ["line_no"], dim)
+        probs = mlp_probabilities(spark, pooled, params, ["line_no"])
         out = probs.withColumn("predicted", predicted())
         out.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
-        posts.unpersist()
 
     writer = (posts_stream(spark, landing_dir).writeStream.foreachBatch(score_batch)
               .option("checkpointLocation", checkpoint))
@@ -185,15 +177,11 @@ def stem_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(is_labelled()).select("line_no", F.col("tweet").alias("text"))
-        tokens = token_rows(clean_rows(rows, ["line_no"]), ["line_no"]).persist()
-        stems = _written_stems(spark, tokens, out_dir, batch_id)
-        stemmed = tokens.join(stems, "token", "left")
-        occurrences = stemmed.groupBy("stem").agg(F.count(F.lit(1)).alias("n"))
-        docs = stemmed.select("line_no", "stem").distinct().groupBy("stem").agg(
-            F.count(F.lit(1)).alias("docs"))
-        occurrences.join(docs, "stem").write.mode("overwrite").parquet(
-            _batch_folder(out_dir, batch_id))
-        tokens.unpersist()
+        cleaned, stems = _tokens(spark, rows, out_dir, batch_id)
+        stemmed = token_rows(cleaned, ["line_no"]).join(stems, "token", "left")
+        per_post = stemmed.groupBy("line_no", "stem").agg(F.count("*").alias("k"))
+        per_post.groupBy("stem").agg(F.sum("k").alias("n"), F.count("*").alias("docs")).write.mode(
+            "overwrite").parquet(_batch_folder(out_dir, batch_id))
 
     writer = (posts_stream(spark, landing_dir).writeStream.foreachBatch(count_batch)
               .option("checkpointLocation", checkpoint))

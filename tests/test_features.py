@@ -20,7 +20,7 @@ OTHER = [(3, "?!"), (4, "good good day day good")]
 @pytest.fixture(scope="module")
 def example(spark):
     vectors_df = spark.createDataFrame(VECTORS, "word string, vector array<double>")
-    vectors = common.Vectors(vectors_df, len(VECTORS), 2)
+    vectors = common.Vectors(vectors_df, 2)
     texts = spark.createDataFrame(
         [(i, "train", t) for i, t in TRAIN] + [(i, "val", t) for i, t in OTHER],
         "row_id long, split string, text string")
@@ -40,16 +40,15 @@ def test_vocabulary_and_table(example):
 
 def test_mean_pool(example):
     vectors, tokens, _ = example
-    pooled = feat.mean_pool(tokens.stemmed, tokens.cleaned, vectors.table, ["split", "row_id"], 2,
-                            vectors.rows)
+    pooled = feat.mean_pool(tokens.cleaned, tokens.dictionary, vectors.table, ["split", "row_id"], 2)
     got = {r["row_id"]: [round(x, 9) for x in r["features"]] for r in pooled.collect()}
     assert got == {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [0.0, 0.0], 4: [1.8, 1.2]}
 
 
 def test_encode_sequences(example):
     _, tokens, vocab = example
-    seqs = feat.encode_sequences(tokens.stemmed, vocab.ids, ["split", "row_id"], vocab.size,
-                                 pad_length=4)
+    seqs = feat.encode_sequences(tokens.cleaned, tokens.dictionary, vocab.ids, ["split", "row_id"],
+                                 vocab.size, pad_length=4)
     got = {r["row_id"]: r["token_ids"] for r in seqs.collect()}
     assert got == {1: [2, 1, 4, 4], 2: [0, 3, 4, 4], 3: [3, 4, 4, 4], 4: [2, 2, 1, 1]}
 
@@ -99,7 +98,7 @@ def test_split_is_exact_and_disjoint(spark):
     assert [r["split"] for r in small].count("val") == 50
 
 
-def test_cnn_routes_agree(spark):
+def test_cnn_scores_equal_the_network_on_the_whole_table(spark):
     import numpy as np
 
     from moodflow.operators import nn
@@ -117,14 +116,27 @@ def test_cnn_routes_agree(spark):
     seqs = spark.createDataFrame(
         [(i, [int(t) for t in rng.integers(0, 6, size=7)]) for i in range(20)] + [(99, None)],
         "row_id long, token_ids array<int>")
-    a = {r["row_id"]: r["probability"] for r in
-         sc.cnn_outputs(spark, seqs, params, emb, ["row_id"]).collect()}
-    b = {r["row_id"]: r["probability"] for r in
-         sc.cnn_outputs_relational(spark, seqs, params, table, ["row_id"]).collect()}
-    assert a.keys() == b.keys() and a[99] is None and b[99] is None
-    for k in a:
-        if a[k] is not None:
-            assert abs(a[k] - b[k]) < 1e-12
+    got = {r["row_id"]: r["probability"] for r in sc.cnn_outputs(spark, seqs, params, table, ["row_id"]).collect()}
+    assert got.pop(99) is None
+    rows = {r["row_id"]: r["token_ids"] for r in seqs.filter("token_ids is not null").collect()}
+    want = nn.cnn_forward(params, emb, np.array(list(rows.values())))[0]
+    assert got == pytest.approx(dict(zip(rows, want)), abs=1e-12)
+
+
+def test_perceptron_probability_by_hand(spark):
+    import math
+
+    import numpy as np
+
+    from moodflow.operators import scoring as sc
+
+    params = {"mlp.hidden0.weight": np.array([[1.0, -1.0]]), "mlp.hidden0.bias": np.array([0.5]),
+              "mlp.out.weight": np.array([[2.0]]), "mlp.out.bias": np.array([-1.0])}
+    df = spark.createDataFrame([(1, [0.5, 1.0]), (2, [2.0, 0.0]), (3, None)], "row_id long, features array<double>")
+    got = {r["row_id"]: r["probability"] for r in sc.mlp_probabilities(spark, df, params, ["row_id"]).collect()}
+    # The first row's hidden value is tanh(0), so its output is the bias.
+    want = {1: 1 / (1 + math.e), 2: 1 / (1 + math.exp(1 - 2 * math.tanh(2.5))), 3: None}
+    assert got == pytest.approx(want)
 
 
 def test_nearest_words_do_not_depend_on_tiles(spark, monkeypatch):
@@ -155,14 +167,6 @@ def test_nearest_words_do_not_depend_on_tiles(spark, monkeypatch):
     del key
 
 
-def test_mean_pool_routes_agree(spark, example):
-    vectors, tokens, _ = example
-    hits = feat.hit_vectors(tokens.dictionary, vectors.table)
-    a = feat.mean_pool_arrow(spark, tokens.cleaned, hits, ["split", "row_id"], 2).collect()
-    got = {r["row_id"]: [round(x, 9) for x in r["features"]] for r in a}
-    assert got == {1: [2.0, 1.0], 2: [1.0, 2.0], 3: [0.0, 0.0], 4: [1.8, 1.2]}
-
-
 def test_rank_by_order_matches_sorted(spark):
     import random
 
@@ -172,8 +176,7 @@ def test_rank_by_order_matches_sorted(spark):
     rows = [("".join(rnd.choice("abcé") for _ in range(rnd.randint(1, 4))) + str(i),
              rnd.choice([1, 1, 1, 2, 3, 7, 40])) for i in range(500)]
     df = spark.createDataFrame(rows, "stem string, n long")
-    bucket = F.struct((-F.col("n")).alias("k"), F.substring("stem", 1, 2).alias("p"))
-    ranked = rank_by_order(df, [F.col("n").desc(), F.col("stem").asc()], bucket, "rank")
+    ranked = rank_by_order(df, [F.col("n").desc(), F.col("stem").asc()], "rank")
     got = {r["stem"]: r["rank"] for r in ranked.collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0].encode("utf-8")))
     assert got == {stem: i for i, (stem, _) in enumerate(ordered)}
