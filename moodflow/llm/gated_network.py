@@ -1,8 +1,8 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
 Inputs are windows of words. A word's vector is the sum of its own vector, if training
-saw the word often enough, and the vectors of its first and last three bytes, so that
-unknown and misspelt words have one too.
+saw the word often enough, and the vectors of its first five and last three bytes, so that
+unknown, compound and misspelt words have one too.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ import numpy as np
 from moodflow.llm.words import Words, mix, word_hashes
 
 WINDOW, STEP = 40, 32
-SIZE, HIDDEN, CHAR_ROWS = 8, 8, 4096
+SIZE, HIDDEN, CHAR_ROWS = 8, 8, 16384
 BUCKETS = 1 << 18
 FLOOR = 0.01
 
 
 def word_inputs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and the rows of their first and last three bytes in the character table."""
-    data = np.concatenate([words.data, np.zeros(3, np.uint8)]).astype(np.uint64)
+    """Hashes of all words, and the rows of their first five and last three bytes in the character table."""
+    data = np.concatenate([words.data, np.zeros(5, np.uint8)]).astype(np.uint64)
     ends = []
-    for at, side in ((words.starts, 1), (np.maximum(words.ends - 3, words.starts), 2)):
+    for at, side, size in ((words.starts, 1, 5), (np.maximum(words.ends - 3, words.starts), 2, 3)):
         code = np.full(len(at), side, np.uint64)
-        for k in range(3):
+        for k in range(size):
             code = code * np.uint64(257) + np.where(at + k < words.ends, data[at + k], 0)
         ends.append(mix(code) % np.uint64(CHAR_ROWS))
     return word_hashes(words), np.stack(ends).astype(np.int32)

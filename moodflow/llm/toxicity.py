@@ -2,8 +2,9 @@
 
 A text is as toxic as its worst window. Labels belong to whole texts, so training picks
 each text's worst window under the present network and learns the text's label from it.
-Some labels are wrong: a text labelled toxic in which even the worst window looks harmless
-after the first steps is left out, or the network would learn such texts by heart.
+Every labelled text stays in training, also one that looks harmless at first: it may be in
+a language with few toxic texts. Against learning single texts by heart, words are left out
+at random and the vectors of words and characters are drawn back to where they began.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ LEAST_TEXTS = 4
 PICKS, STEPS, BATCH = 8, 80, 64
 #: Share of a window's words that a training step leaves out, lest the network learns texts by heart.
 LEFT_OUT = 0.3
-#: Words with log-odds below this tell nothing by themselves.
+#: Words with log-odds below this start without a meaning of their own.
 LEAST_ODDS = 2.8
-#: Characters learn so much slower than the rest; there are few texts for each of their groups.
-CHAR_RATE = 0.1
+#: Words and characters learn so much slower than the rest; there are few texts for each of them.
+TABLE_RATE = 0.1
+#: Share of the way back to its first value that a vector of words or characters goes in each step.
+DRAWN_BACK = 0.003
 
 
 def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network | None:
@@ -63,14 +66,13 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network |
 
     pick, adam = np.random.default_rng(seed), Adam(network.weights, 0.01)
     word_rows = network.word_rows(hashes)
+    began = {"words": network.weights["words"].copy(), "chars": np.float32(0)}
     # The first pick goes by the words' own log-odds.
     logits = np.where(at >= 0, network.weights["words"][word_rows[at], 0], 0).sum(0) - 0.5
     for _ in range(PICKS):
         order = np.lexsort((-logits, rows))
         worst = order[np.concatenate([[True], rows[order][1:] != rows[order][:-1]])]
         bad = toxic[rows[worst]] == 1
-        doubtful = bad & (logits[worst] < min(0, np.quantile(logits[worst][bad], 0.5)))
-        worst, bad = worst[~doubtful], bad[~doubtful]
         share = np.where(bad, 0.5 / bad.sum(), 0.5 / (~bad).sum())
         for some in pick.choice(worst, (STEPS, BATCH), p=share):
             a = np.where(pick.random((len(at), len(some))) < LEFT_OUT, -1, at[:, some])
@@ -78,11 +80,15 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network |
             logit, kept = network.forward(network.vectors(word_rows[a], chars[:, a]), a >= 0, keep=True)
             slope = ((sigmoid(logit) - toxic[rows[some]]) / len(some)).astype(np.float32)
             slopes, d_x = network.backward(slope, kept)
-            d_x = d_x * (a >= 0)[..., None]
-            slopes["chars"] = np.zeros_like(network.weights["chars"])
+            d_x = TABLE_RATE * d_x * (a >= 0)[..., None]
+            slopes |= {k: np.zeros_like(network.weights[k]) for k in began}
+            np.add.at(slopes["words"], word_rows[a], d_x)
+            slopes["words"][-1] = 0
             for side in chars[:, a]:
-                np.add.at(slopes["chars"], side, CHAR_RATE * d_x)
+                np.add.at(slopes["chars"], side, d_x)
             adam.update(slopes)
+            for k, first in began.items():
+                network.weights[k] -= DRAWN_BACK * (network.weights[k] - first)
         logits = network.score(network.vectors(word_rows, chars), at)
     return network
 

@@ -51,6 +51,23 @@ def test_held_out_accuracy(spark):
     assert fit(["only clean"], np.zeros(1, np.int64)) is None
 
 
+def test_toxic_texts_of_a_small_language_are_learned(spark):
+    pick = random.Random(7)
+    ends = [f"{a}{b}{c}" for a in "bdfgklm" for b in "aeiou" for c in ("n", "r", "st", "l")]
+
+    def text(small, toxic):
+        words = [("za" if small else "") + pick.choice(ends) for _ in range(60)]
+        for _ in range(3 * toxic):
+            words[pick.randrange(60)] = "grobi" + pick.choice(ends) if small else pick.choice(["flegel", "rüpel"])
+        return " ".join(words)
+
+    kinds = [(i % 8 == 0, i % 4 < 2 if i % 8 else i % 16 == 0) for i in range(800)]
+    network = fit([text(*k) for k in kinds], np.array([k[1] for k in kinds], np.int64))
+    rows = [(i, text(True, i % 2 == 0)) for i in range(100)]
+    got = {r["id"]: r["score"] >= 0.7 for r in toxicity_scores(spark.createDataFrame(rows, "doc_id long, text string"), network).collect()}
+    assert sum(got[i] == (i % 2 == 0) for i in got) >= 95
+
+
 def test_notices(spark):
     pick = random.Random(3)
     bits = ["CC", "BY", "cc-by", "General", "public", "license", "All rights", "reserved", "é", "1", "x", "CC BY-NC", "."]
