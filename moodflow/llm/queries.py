@@ -70,7 +70,7 @@ def licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that over 5% of its source's pages carry."""
+    """Every document without the lines that over 5% of its source's pages carry, long lines at a smaller share."""
     return drop_site_lines(table(spark, data_dir, "documents"), max_ratio=0.05, min_pages=5)
 
 

@@ -1,7 +1,8 @@
 """Boilerplate lines: those that a large share of a site's pages carry.
 
 The share is taken within the site, so a line counts as boilerplate where it is part of
-the page frame and stays elsewhere.
+the page frame and stays elsewhere. Short lines also repeat by chance and long ones do not,
+so the share that a line needs falls with its length.
 """
 
 from __future__ import annotations
@@ -9,25 +10,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Lines of up to so many characters need the full share; one of twice the length needs half of it.
+CHANCE_CHARS = 40
+
+
+def trimmed_lines(text: Column) -> Column:
+    """Every line without its outer white space, but for blank ones."""
+    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+
 
 def line_keys(text: Column) -> Column:
     """A hash of every line without its outer white space; blank lines have none."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    return F.transform(lines, lambda x: F.xxhash64(x))
+    return F.transform(trimmed_lines(text), lambda x: F.xxhash64(x))
 
 
 def boilerplate_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """(site, line, pages, ratio): lines on more than ``max_ratio`` of a site's pages.
+    """(site, line, pages, ratio): lines on more than ``max_ratio`` of a site's pages, long ones on less.
 
     ``pages`` has site and text. Pages with the same text count as one, else a page's
     copies would make its own lines look like boilerplate.
     """
     page = F.xxhash64("text").alias("page")
     totals = pages.select("site", page).distinct().groupBy("site").agg(F.count("*").alias("total"))
-    lines = (pages.select("site", page, F.explode(line_keys(F.col("text"))).alias("line")).distinct()
-             .groupBy("site", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= min_pages))
+    sized = F.transform(trimmed_lines(F.col("text")), lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")))
+    lines = (pages.select("site", page, F.inline(sized)).distinct()
+             .groupBy("site", "line").agg(F.count("*").alias("pages"), F.max("chars").alias("chars"))
+             .filter(F.col("pages") >= min_pages))
+    needed = max_ratio * F.least(F.lit(1.0), CHANCE_CHARS / F.col("chars"))
     return (lines.join(totals, "site").withColumn("ratio", F.col("pages") / F.col("total"))
-            .filter(F.col("ratio") > max_ratio).select("site", "line", "pages", "ratio"))
+            .filter(F.col("ratio") > needed).select("site", "line", "pages", "ratio"))
 
 
 def drop_site_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
