@@ -9,7 +9,8 @@ reaches a threshold. The join is exact; it finds candidates by token combination
   shingles the other text has at least ``K``.
 * Prefixes are thus extended by ``K - 1`` shingles. A candidate must share one shingle
   of the rare class or a combination of ``K`` of the frequent class. Combinations are
-  matched by counting, not written out.
+  matched by counting, not written out. Sets so short that a link can take fewer than
+  ``K`` shared shingles give each of theirs more weight.
 * How many shingles may be missing depends on both sizes. The place of a shingle in a
   text's order thus bounds the size of the texts that can still be linked through it
   (``reach``), and a shared shingle counts only if each text is within the other's reach.
@@ -134,8 +135,10 @@ def index_rows(sets: DataFrame, percent: int) -> DataFrame:
     n = F.shiftright("info", 32)
     before = F.when(F.col("info") % 2 == 1, 0).otherwise(F.greatest(F.col("rank") + alone - COMBINATION, F.lit(0)))
     reach = F.floor((100 * n - (100 + percent) * before) / percent)
+    # A linked set shares at least ``percent`` of its shingles; these must reach the weight of a combination.
+    common = F.ceil(COMBINATION / F.ceil(n * percent / 100)).cast("int")
     return found.filter(before <= F.floor(n * (100 - percent) / 100)).select(
-        "key", "node", F.when(F.col("df") <= RARE, COMBINATION).otherwise(1).alias("weight"),
+        "key", "node", F.when(F.col("df") <= RARE, COMBINATION).otherwise(common).alias("weight"),
         n.cast("int").alias("n"), reach.cast("int").alias("reach"))
 
 

@@ -56,6 +56,11 @@ def corpus():
             add(" ".join(text))
     for odd in (None, "", " \n\t", "A b C", "a B c", "a b c d e", "a b c d e f", "x" * 5000, "y " * 3000):
         add(odd)
+    # Three shingles within four, in so many copies that none of the shingles is rare.
+    for most, one in ((7, 8), (8, 7)) * 4:
+        base = [word() + "z" for _ in range(8)]
+        for size in [most] * 5 + [one]:
+            add(" ".join(base[:size]))
     return rows
 
 
