@@ -7,6 +7,7 @@ library search for the whole notice with bounded errors.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,16 +62,24 @@ def compiled(notice: str) -> tuple[regex.Pattern, int, list[tuple[bytes, int]]]:
     return regex.compile(b"(?b)(?:" + notice.encode() + b"){e<=%d}" % edits), edits, pieces
 
 
-def notice_places(text: bytes) -> Iterator[tuple[int, int, str, float]]:
-    """(start, stop, label, similarity) of the notices in ``text``."""
+def notice_places(text: bytes, edges: list[int]) -> Iterator[tuple[int, int, str, float]]:
+    """(start, stop, label, similarity) of the notices in ``text``.
+
+    ``edges`` are where its documents begin, and its length; no notice crosses them.
+    """
     for notice, label in NOTICES.items():
         pattern, edits, pieces = compiled(notice)
-        begins = sorted({at - offset for piece, offset in pieces for at in places(text, piece)})
-        reached = -1
-        for begin in begins:
-            if begin - edits < reached:
+        # Where the notice would begin, and the last piece that says so.
+        hits: dict[int, int] = {}
+        for piece, offset in pieces:
+            hits |= {at - offset: at for at in places(text, piece)}
+        reached = 0
+        for begin, at in sorted(hits.items()):
+            if at < reached:
                 continue
-            match = pattern.search(text, max(0, begin - edits), begin + len(notice) + 2 * edits)
+            doc = max(bisect_right(edges, at), 1)
+            match = pattern.search(text, max(edges[doc - 1], reached, begin - edits),
+                                   min(edges[doc] - 1, begin + len(notice) + 2 * edits))
             if match:
                 yield match.start(), match.end(), label, 1 - sum(match.fuzzy_counts) / len(notice)
                 reached = match.end()
@@ -79,6 +88,7 @@ def notice_places(text: bytes) -> Iterator[tuple[int, int, str, float]]:
 def scan(words: Words) -> dict[int, tuple[list[int], set[str], list[tuple[int, int, str]], float]]:
     """By row: starts of exact phrases, their labels, notices as (first word, last word, label), best score."""
     text, begins = joined_words(words)
+    edges = np.unique(np.append(begins, len(text))[words.row_words]).tolist()
     rows = words.rows()
     found: dict[int, tuple] = {}
 
@@ -95,7 +105,7 @@ def scan(words: Words) -> dict[int, tuple[list[int], set[str], list[tuple[int, i
                 row[0].append(first)
                 row[1].add(label)
                 row[3][0] = 1.0
-    for start, stop, label, score in notice_places(text):
+    for start, stop, label, score in notice_places(text, edges):
         first, last = (int(np.searchsorted(begins, x, "right")) - 1 for x in (start + (text[start] == 32), stop - 1))
         row = row_of(max(first, 0), last)
         if row:

@@ -87,3 +87,13 @@ def test_notices(spark):
         assert set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(","))
     assert got[902]["labels"] == "mit" and 0.8 < got[902]["score"] < 1 and got[905]["labels"] == "apache"
     assert got[905]["notices"][0].asDict() == {"first": 0, "last": 7, "label": "apache"} and got[906]["labels"] == ""
+
+
+def test_notices_side_by_side(spark):
+    notice = "Released under the MIT license"
+    docs = [(i, notice) for i in range(6)] + [(6, f"{notice}. {notice}, {notice}"), (7, f"{notice} relesed undr the MIT license"),
+                                              (8, "released under the"), (9, "MIT license")]
+    got = {r["id"]: [tuple(x) for x in r["notices"]] for r in licence_notices(
+        spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()}
+    runs = lambda n: [(5 * k, 5 * k + 4, "mit") for k in range(n)]
+    assert got == {i: runs(1) for i in range(6)} | {6: runs(3), 7: runs(2), 8: [], 9: []}
