@@ -20,6 +20,7 @@ from moodflow.llm.near_vectors import near_vector_groups
 from moodflow.llm.packing import packed_documents
 from moodflow.llm.phrase_index import contamination
 from moodflow.llm.site_lines import drop_site_lines
+from moodflow.llm.token_alignment import align_tokenizers
 from moodflow.llm.toxicity import fit, toxicity_scores, training_texts
 from moodflow.llm.training_order import new_shard_folder, write_training_order
 
@@ -106,3 +107,10 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(F.col("id").alias("doc_id"), *(count(k).alias(f"n_{x[0]}") for k, x in enumerate(STRONG)),
                        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < len(STRONG))), 256).alias("base_sha256"),
                        listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common its matches are."""
+    docs = table(spark, data_dir, "documents")
+    found = align_tokenizers(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return found.documents.withColumnRenamed("id", "doc_id")
