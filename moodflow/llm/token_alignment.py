@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from moodflow.operators.blocks import numbers
 from moodflow.session import ship_package
 
 PART_END = re.compile(r"(?<=\S) (?=\S)")
-BLOCK_PARTS = 2_000_000
-MOST_LINKS = 5_000_000
+BLOCK_PARTS = 500_000
+MOST_PARTS = 500_000
 FIGURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -44,41 +45,6 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def groups(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int, int, int]]:
-    """(first A, end A, first B, end B) of each group, from the tokens' lengths in bytes."""
-    i = j = first_a = first_b = 0
-    at_a = at_b = 0
-    while i < len(a_sizes) or j < len(b_sizes):
-        if at_a <= at_b:
-            at_a += a_sizes[i]
-            i += 1
-        else:
-            at_b += b_sizes[j]
-            j += 1
-        if at_a == at_b:
-            yield first_a, i, first_b, j
-            first_a, first_b = i, j
-
-
-def overlaps(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int]]:
-    """The places of all A and B tokens of one group whose bytes overlap."""
-    i = j = 0
-    end_a, end_b = a_sizes[0], b_sizes[0]
-    while True:
-        yield i, j
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        if step_a:
-            i += 1
-        if step_b:
-            j += 1
-        if i == len(a_sizes):
-            return
-        if step_a:
-            end_a += a_sizes[i]
-        if step_b:
-            end_b += b_sizes[j]
-
-
 class Aligner:
     """Aligns parts of texts and remembers them; one per worker process."""
 
@@ -102,35 +68,51 @@ class Aligner:
         self.same = np.array([of_bytes.get(raw, -1) for raw in self.a_bytes])
         # A piece that goes on after a space could cross a part's end.
         self.whole = any("▁" in p.lstrip("▁") for p in pieces)
+        self.sizes = [np.array([len(raw) for raw in side], np.int64) for side in (self.a_bytes, self.b_bytes)]
+        self.most_ids = max(map(len, self.sizes))
+        # Every id as text with each mark that can follow it.
+        self.marked = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.most_ids)], object)
+        self.widths = np.array([len(text) for text in self.marked])
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.written: list[str] = []
-        self.figures: list[tuple[int, int, int, int]] = []
-        self.links: list[int] = []
+        self.figures = np.zeros((0, 4), np.int64)
+        self.links = np.zeros(0, np.int64)
         self.broken: list[int] = []
 
     def parts(self, text: str) -> list[str]:
         return [text] if self.whole else PART_END.split(text)
 
     def learn(self, parts: list[str]) -> None:
-        """Align each part with the space before it."""
+        """Align each part with the space before it, all parts at once along one line of bytes."""
+        raw = [(" " + p).encode() for p in parts]
         coded = self.a.encode_batch([" " + p for p in parts], add_special_tokens=False)
-        for part, a, b in zip(parts, (e.ids for e in coded), self.b.encode(parts, num_threads=1)):
-            raw = (" " + part).encode()
-            self.numbers[part] = len(self.written)
-            fits = b"".join([self.a_bytes[i] for i in a]) == raw == b"".join([self.b_bytes[i] for i in b])
-            sizes_a, sizes_b = [len(self.a_bytes[i]) for i in a], [len(self.b_bytes[i]) for i in b]
-            found, before = [], len(self.links)
-            for a0, a1, b0, b1 in groups(sizes_a, sizes_b) if fits else ():
-                found.append(f"{','.join(map(str, a[a0:a1]))}|{','.join(map(str, b[b0:b1]))}")
-                self.links += [a[a0 + i] * len(self.b_bytes) + b[b0 + j]
-                               for i, j in overlaps(sizes_a[a0:a1], sizes_b[b0:b1])]
-            self.written.append(";".join(found))
-            self.figures.append((len(a), len(b), len(found), len(self.links) - before))
-            if not fits:
-                self.broken.append(self.numbers[part])
+        ids = [[e.ids for e in coded], self.b.encode(parts, num_threads=1)]
+        joined = [[b"".join([side[i] for i in x]) for x in lists] for side, lists in zip((self.a_bytes, self.b_bytes), ids)]
+        for k, (want, a, b) in enumerate(zip(raw, *joined)):
+            if not want == a == b:
+                self.broken.append(len(self.written) + k)
+                raw[k], ids[0][k], ids[1][k] = b"", [], []
+        part_ends = np.cumsum([len(x) for x in raw])
+        flat = [np.fromiter(chain.from_iterable(x), np.int64) for x in ids]
+        ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat)]
+        # Between two neighbouring token ends of any side lie the shared bytes of one pair.
+        cuts, group_ends = np.union1d(*ends), np.intersect1d(*ends)
+        a, b = (x[np.searchsorted(end, cuts)] for x, end in zip(flat, ends))
+        counts = [np.searchsorted(x, part_ends, "right") for x in (*ends, group_ends, cuts)]
+        self.figures = np.concatenate([self.figures, np.diff(np.stack(counts, axis=1), axis=0, prepend=0)])
+        self.links = np.concatenate([self.links, a * len(self.b_bytes) + b])
+
+        group = [np.searchsorted(group_ends, end) for end in ends]
+        last = [np.diff(g, append=-1) != 0 for g in group]
+        texts = np.concatenate([x + self.most_ids * mark * end for x, end, mark in zip(flat, last, (1, 2))])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        line = "".join(self.marked[texts[order]].tolist())
+        at = np.concatenate([[0], np.cumsum(self.widths[texts[order]])])[[0, *(counts[0] + counts[1])]].tolist()
+        self.numbers |= {p: len(self.written) + k for k, p in enumerate(parts)}
+        self.written += [line[i:j] for i, j in zip(at, at[1:])]
 
     def read(self, texts: list[str | None]) -> list[np.ndarray]:
         """The numbers of each text's parts; none if the tokens of a side do not give back its bytes."""
@@ -167,15 +149,14 @@ def align_block(aligner: Aligner, docs: list[np.ndarray], vector: np.ndarray) ->
     sizes = np.array([len(x) for x in docs])
     parts = np.concatenate([*docs, np.zeros(0, np.int64)])
     owner = np.repeat(np.arange(len(docs)), sizes)
-    figures = np.array(aligner.figures, np.int64).reshape(-1, 4)
+    figures, links = aligner.figures, aligner.links
     columns = {name: np.bincount(owner, figures[parts, k], len(docs)).astype(np.int64) for k, name in enumerate(FIGURES)}
     written = aligner.written
-    columns["groups"] = [";".join([written[i] for i in x.tolist()]) for x in docs]
+    columns["groups"] = ["".join([written[i] for i in x.tolist()])[:-1] for x in docs]
 
     ends = np.cumsum(figures[:, 3])
     used = np.unique(parts)
     at = spread(ends[used] - figures[used, 3], figures[used, 3])
-    links = np.array(aligner.links, np.int64)
     a, b = np.divmod(links[at], len(aligner.b_bytes))
     regular = aligner.same[a] == b
     pairs, place = np.unique(links[at][~regular], return_inverse=True)
@@ -252,7 +233,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, *, id_col: str =
             types = types or [batch.schema.types[0] if n == "id" else arrow[n] for n in names]
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                if len(aligner.links) > MOST_LINKS and not held:
+                if len(aligner.written) > MOST_PARTS and not held:
                     aligner.forget()
                 ids.append(part.column(0))
                 held += aligner.read(part.column(1).to_pylist())
