@@ -9,14 +9,12 @@ or sequence. ``data_dir`` holds Parquet tables: ``documents`` (doc_id, text, sou
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.credentials import KINDS, STRONG, credential_spans
 from moodflow.llm.licences import licence_notices
-from moodflow.llm.merkle_log import field_digest, fold, merkle_proofs, proof_text
 from moodflow.llm.near_text import near_text_groups
 from moodflow.llm.near_vectors import near_vector_groups
 from moodflow.llm.packing import packed_documents
@@ -116,19 +114,3 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     found = align_tokenizers(docs, tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
     return found.documents.withColumnRenamed("id", "doc_id")
-
-
-def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proof for every document that it belongs to the table, and whether it holds for the text at hand.
-
-    To show that proofs tell changed texts, a third of them is checked against a text in lower case.
-    """
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0,
-                     F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
-    docs = table(spark, data_dir, "documents").withColumn(
-        "claimed", field_digest("doc_id", "source", "lang", "n_chars", changed))
-    found = merkle_proofs(docs, ["doc_id", "source", "lang", "n_chars", "text"], keep=["claimed"])
-    folded = found.withColumn("folded_root", fold("claimed", "path"))
-    return folded.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
-                         F.sha2(proof_text("path"), 256).alias("proof_sha256"), "folded_root",
-                         (F.col("folded_root") == F.col("root")).alias("verified"))
