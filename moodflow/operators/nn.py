@@ -82,8 +82,8 @@ def _n_hidden(params: dict) -> int:
 
 
 def mlp_forward(params: dict, x: np.ndarray, dropout: float = 0.0,
-                rng: np.random.Generator | None = None):
-    """Probabilities and the cache for the backward pass."""
+                rng: np.random.Generator | None = None, activation: str = "tanh"):
+    """Probabilities and the cache for the backward pass; ``activation`` is 'tanh' or 'relu'."""
     h = x
     cache = []
     for i in range(_n_hidden(params)):
@@ -93,7 +93,8 @@ def mlp_forward(params: dict, x: np.ndarray, dropout: float = 0.0,
             h_in = h * mask
         else:
             h_in = h
-        a = np.tanh(h_in @ params[f"mlp.hidden{i}.weight"].T + params[f"mlp.hidden{i}.bias"])
+        z = h_in @ params[f"mlp.hidden{i}.weight"].T + params[f"mlp.hidden{i}.bias"]
+        a = np.tanh(z) if activation == "tanh" else np.maximum(z, 0.0)
         cache.append((h_in, mask, a))
         h = a
     z = h @ params["mlp.out.weight"].T + params["mlp.out.bias"]
@@ -101,7 +102,7 @@ def mlp_forward(params: dict, x: np.ndarray, dropout: float = 0.0,
     return p, (cache, h)
 
 
-def mlp_backward(params: dict, cache, p: np.ndarray, y: np.ndarray) -> dict:
+def mlp_backward(params: dict, cache, p: np.ndarray, y: np.ndarray, activation: str = "tanh") -> dict:
     layers, h_last = cache
     n = len(y)
     dz = ((p - y) / n)[:, None]
@@ -109,7 +110,7 @@ def mlp_backward(params: dict, cache, p: np.ndarray, y: np.ndarray) -> dict:
     dh = dz @ params["mlp.out.weight"]
     for i in reversed(range(len(layers))):
         h_in, mask, a = layers[i]
-        da = dh * (1.0 - a * a)
+        da = dh * (1.0 - a * a if activation == "tanh" else a > 0)
         grads[f"mlp.hidden{i}.weight"] = da.T @ h_in
         grads[f"mlp.hidden{i}.bias"] = da.sum(0)
         dh = da @ params[f"mlp.hidden{i}.weight"]

@@ -34,7 +34,7 @@ def _out_schema(df: DataFrame, keys: Sequence[str], extra: list[T.StructField])
 
 
 def mlp_probabilities(spark: SparkSession, df: DataFrame, params: dict, keys: Sequence[str],
-                      features: str = "features") -> DataFrame:
+                      features: str = "features", activation: str = "tanh") -> DataFrame:
     """(keys..., probability) from pooled features; null features give null."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(params)
@@ -50,7 +50,7 @@ def mlp_probabilities(spark: SparkSession, df: DataFrame, params: dict, keys: Se
             prob = np.full(n, np.nan)
             if valid.any():
                 x = _matrix(col.filter(pa.array(valid)), int(valid.sum()))
-                prob[valid], _ = nn.mlp_forward(p, x)
+                prob[valid], _ = nn.mlp_forward(p, x, activation=activation)
             arrays = [batch.column(k) for k in keys]
             arrays.append(pa.array(prob, pa.float64(), mask=~valid))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)

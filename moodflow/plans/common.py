@@ -62,18 +62,20 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
 
 
 def split_train_val(labelled: DataFrame, n_train: int = N_TRAIN, n_val: int = N_VAL,
-                    seed: int = SEED) -> DataFrame:
+                    seed: int = SEED, place: Sequence[str] = ()) -> DataFrame:
     """Seeded exact cut of labelled rows: first n_val places 'val', next n_train 'train'.
 
     Order: lower-case hex MD5 of 'seed:line_no', then line_no. Rows past
-    n_val + n_train are dropped before they are sorted.
+    n_val + n_train are dropped before they are sorted. ``place`` may name a column for
+    the place in this order.
     """
     keyed = labelled.withColumn("_key", seeded_hash(seed, "line_no"))
     ranked = rank_by_key(keyed, "_key", "line_no", out_col="_pos", limit=n_val + n_train)
     return ranked.select(
         F.col("line_no").alias("row_id"), binary_label().alias("label"),
         F.col("tweet").alias("text"),
-        F.when(F.col("_pos") < n_val, F.lit("val")).otherwise(F.lit("train")).alias("split"))
+        F.when(F.col("_pos") < n_val, F.lit("val")).otherwise(F.lit("train")).alias("split"),
+        *(F.col("_pos").alias(name) for name in place))
 
 
 def build_datasets(train_posts: DataFrame, test: DataFrame, n_train: int = N_TRAIN,
