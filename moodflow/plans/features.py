@@ -19,6 +19,8 @@ from moodflow.operators.dates import post_local_date, post_timestamp
 from moodflow.operators.labels import binary_label
 from moodflow.operators.ordering import rank_by_order
 from moodflow.plans import common
+from moodflow.sources.posts import read_posts_csv
+from moodflow.sources.vectors import VECTOR_DIM, parse_vector_lines, read_vector_text
 
 PAD_LENGTH = feat.PAD_LENGTH
 DATASET_KEYS = ["split", "row_id", "label"]
@@ -148,6 +150,22 @@ def pooled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.materialize(spark, out, "pooled_features")
 
 
+def features_from_files(spark: SparkSession, posts: str, test_posts: str, vectors: str) -> DataFrame:
+    """Whole feature job from raw files: two Latin-1 CSV exports and a UTF-8 vector text file.
+
+    (row_id, split, label, features), written; ``row_id`` is a record's place in its export.
+    Malformed vector lines are kept in a table of their own.
+    """
+    ds = common.materialize(spark, common.build_datasets(read_posts_csv(spark, posts), read_posts_csv(spark, test_posts)),
+                            "datasets")
+    tokens = common.clean_and_stem(spark, ds, DATASET_KEYS)
+    parsed, quarantine = parse_vector_lines(read_vector_text(spark, vectors))
+    common.materialize(spark, quarantine, "vector_quarantine")
+    table = common.materialize(spark, parsed, "vectors")
+    pooled = feat.mean_pool(tokens.cleaned.filter("tokens is not null"), tokens.dictionary, table, DATASET_KEYS, VECTOR_DIM)
+    return common.materialize(spark, pooled.select("row_id", "split", "label", "features"), "pooled_features")
+
+
 def build_sequence_features(spark: SparkSession, data_dir: str,
                             pad_length: int = PAD_LENGTH):
     """(sequence table, vocabulary): all splits encoded with the training vocabulary."""

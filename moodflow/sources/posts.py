@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from moodflow.sources.csv_records import parse_records, read_records
+
 POST_COLUMNS = ["line_no", "polarity", "id", "date", "query", "user", "tweet"]
 
 POSTS_SCHEMA = T.StructType([
@@ -39,25 +41,12 @@ def read_posts_table(spark: SparkSession, path: str) -> DataFrame:
 def read_posts_csv(spark: SparkSession, path: str, skip_first_line: bool = False) -> DataFrame:
     """Read a raw Latin-1 CSV export (six columns, no header) with line numbers.
 
-    Quotes are doubled inside quoted fields, so the escape character is the
-    quote itself, not a backslash. The line number is a stable 0-based record
-    number: files are ordered by name and records numbered within each file
-    from the running total of earlier files (no single-partition window).
-    ``skip_first_line`` drops record 0, for files that carry a header line.
+    Quotes are doubled inside quoted fields, so the escape character is the quote itself,
+    not a backslash. The line number is the record's 0-based place, files in the order of
+    their names. Large files are read by many tasks. ``skip_first_line`` drops record 0, for
+    files that carry a header line.
     """
-    raw = (
-        spark.read.schema(CSV_SCHEMA)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .withColumn("_file", F.input_file_name())
-    )
-    from moodflow.operators.ordering import number_rows_in_storage_order
-
-    numbered = number_rows_in_storage_order(raw, "_file", "line_no")
+    numbered = parse_records(read_records(spark, path), CSV_SCHEMA).withColumnRenamed("record_no", "line_no")
     if skip_first_line:
         numbered = numbered.filter(F.col("line_no") > 0)
     return numbered.select(*POST_COLUMNS)

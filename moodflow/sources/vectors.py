@@ -34,10 +34,10 @@ def read_vector_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw UTF-8 vector text file into (line_no, line), numbered in file order."""
+    """Read a raw UTF-8 vector text file into (line_no, line), numbered in file order; only newlines end lines."""
     from moodflow.operators.ordering import number_rows_in_storage_order
 
-    raw = spark.read.text(path).withColumnRenamed("value", "line")
+    raw = spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     raw = raw.withColumn("_file", F.input_file_name())
     return number_rows_in_storage_order(raw, "_file", "line_no").select("line_no", "line")
 
