@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from moodflow.operators.blocks import map_with_vectors
+from moodflow.operators.lookups import look_up
 
 PAD_LENGTH = 40
 POOL_CHUNK_TOKENS = 20_000
@@ -18,7 +19,7 @@ POOL_CHUNK_TOKENS = 20_000
 def lookup_vectors(stemmed: DataFrame, vectors: DataFrame, dim: int) -> DataFrame:
     """Attach each token's vector by exact stem match: (..., hit, vector); misses get zeros."""
     v = vectors.select(F.col("word").alias("stem"), F.col("vector").alias("_vec"))
-    joined = stemmed.join(v, "stem", "left")
+    joined = look_up(stemmed, v, "stem")
     return joined.withColumn("hit", F.col("_vec").isNotNull()).withColumn(
         "vector", F.coalesce(F.col("_vec"), F.array_repeat(F.lit(0.0), dim))).drop("_vec")
 
@@ -49,7 +50,7 @@ def mean_pool(cleaned: DataFrame, dictionary: DataFrame, vectors: DataFrame, key
 def lookup_token_ids(stemmed: DataFrame, ids: DataFrame, unknown_id: int) -> DataFrame:
     """Map stems to vocabulary ids, unknown stems to ``unknown_id``: (..., token_id)."""
     i = ids.select(F.col("word").alias("stem"), F.col("token_id").alias("_id"))
-    joined = stemmed.join(i, "stem", "left")
+    joined = look_up(stemmed, i, "stem")
     return joined.withColumn("token_id", F.coalesce(F.col("_id"), F.lit(unknown_id)).cast("int")).drop("_id")
 
 

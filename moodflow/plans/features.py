@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import TAGS
 from moodflow.operators import features as feat
 from moodflow.operators import vocab as voc
+from moodflow.operators.cooccurrence import stem_pairs
 from moodflow.operators.dates import post_local_date, post_timestamp
 from moodflow.operators.labels import binary_label
 from moodflow.operators.ordering import rank_by_order
@@ -217,6 +218,11 @@ def stem_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("stem", "n", "docs", "pos_docs", "rank")
 
 
+def stem_cooccurrence(spark: SparkSession, data_dir: str, window: int = 5) -> DataFrame:
+    """Pairs of stems that stand close together in labelled posts, with the posts of each class that have them."""
+    return stem_pairs(common.labelled_post_tokens(spark, data_dir).stemmed, window)
+
+
 def oov_stems(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Most frequent stems with no vector, and whether an unstemmed token had one."""
     posts = common.labelled_post_tokens(spark, data_dir)

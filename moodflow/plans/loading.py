@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodflow.operators import labels, posts_reports
+from moodflow.operators import conversations, labels, posts_reports
 from moodflow.operators.ordering import rank_by_key, seeded_hash
 from moodflow.plans import common
 from moodflow.session import fresh_path
@@ -141,6 +141,13 @@ def hourly_user_bursts(spark: SparkSession, data_dir: str, factor: float = 3) ->
     return posts_reports.hourly_user_bursts(common.posts(spark, data_dir), factor)
 
 
+def conversation_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative posts of every conversation that reply links join."""
+    replies = spark.read.schema("post_id long, reply_to long").parquet(common.table_path(data_dir, "replies"))
+    return conversations.conversation_sentiment(common.posts(spark, data_dir), replies,
+                                                lambda df: common.materialize(spark, df, "conversations"))
+
+
 def flag_late_posts(spark: SparkSession, data_dir: str, delay_hours: int = 24) -> DataFrame:
     return posts_reports.flag_late(common.posts(spark, data_dir), delay_hours)
 
