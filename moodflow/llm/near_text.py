@@ -118,17 +118,18 @@ def index_rows(sets: DataFrame, percent: int) -> DataFrame:
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, ranges = unpacked(batch.column(3))
-            node, level, info = (np.repeat(np.asarray(batch.column(i)), np.diff(ranges)) for i in range(3))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64) * 2 + level), pa.array(node), pa.array(info)], ["key", "node", "info"])
+            keys, ranges = unpacked(batch.column(2))
+            node, level = (np.repeat(np.asarray(batch.column(i)), np.diff(ranges)) for i in range(2))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64) * 2 + level), pa.array(node)], ["key", "node"])
 
-    rows = sets.select("node", "level", "info", "keys").mapInArrow(spread, "key long, node long, info long")
+    rows = sets.select("node", "level", "keys").mapInArrow(spread, "key long, node long")
     shared = (rows.groupBy("key").agg(F.count("*").alias("df"), F.min("node").alias("low"), F.max("node").alias("high"))
               .filter("low <> high").select("key", "df"))
-    found = rows.join(shared, "key").dropDuplicates(["node", "key"])
+    found = rows.join(shared, "key").dropDuplicates(["node", "key"]).withColumn("level", (F.col("key") % 2).cast("int"))
+    # Most shingles have no partner, so only what is left is given its set's figures. Equal sets have equal ones.
+    found = found.join(sets.groupBy("node", "level").agg(F.min("info").alias("info")), ["node", "level"])
     # Shingles without a partner come first in the order; what they leave of the prefix goes to the others.
-    one = Window.partitionBy("node", F.col("key") % 2)
+    one = Window.partitionBy("node", "level")
     found = (found.withColumn("rank", F.row_number().over(one.orderBy("df", "key")))
              .withColumn("found", F.count("*").over(one)))
     alone = F.shiftright(F.col("info").bitwiseAND((1 << 32) - 1), 1) - F.col("found")
@@ -267,7 +268,9 @@ def near_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     visits = (index.join(frequent, "key").filter("node <> host").filter(within).groupBy("node", "host")
               .agg(enough.alias("ok")).filter("ok").select("host", "node", F.col("node").alias("grp")))
     alone = nodes.select(F.col("node").alias("host"), "node", F.col("node").alias("grp"))
-    links = tables.write(linked(tables.write(visits), alone, keys, percent))
+    visits = tables.write(visits)
+    links = tables.write(linked(visits, alone, keys, percent))
+    tables.drop(visits)
     family = (index.join(frequent, "key").groupBy("node")
               .agg(F.max(F.struct("df", "key"))["key"].alias("family")))
     for last in (False, True):
@@ -288,7 +291,11 @@ def near_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             targets = targets.groupBy("key").agg(largest).select("key", "t.*")
         visits = (placed.drop("host").join(targets, "key").filter("own < other").filter(within).groupBy("node", "grp", "host")
                   .agg(enough.alias("ok")).filter("ok").select("host", "node", "grp"))
-        links = tables.write(links.union(linked(tables.write(visits), groups.select("host", "node", "grp"), keys, percent)))
+        visits = tables.write(visits)
+        links = tables.write(links.union(linked(visits, groups.select("host", "node", "grp"), keys, percent)))
+        tables.drop(visits)
+    tables.drop(keys)
+    tables.drop(index)
 
     found = components(links, tables).select(F.col("id").alias("node"), F.col("component").alias("to"))
     per_text = sets.filter("level = 0 or n * 3 > %d" % (SHORT * 4)).select("id", "n", "node")

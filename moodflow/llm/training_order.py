@@ -60,9 +60,10 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, n = worker_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         ids, owners = np.zeros(0, np.uint16), np.zeros(0, np.int64)
+        codec = pa.Codec("zstd", compression_level=6)
 
         def out(rows: int) -> pa.RecordBatch:
-            zipped = [pa.compress(ids[i * length:(i + 1) * length].tobytes(), "zstd", asbytes=True) for i in range(rows)]
+            zipped = [codec.compress(ids[i * length:(i + 1) * length].tobytes(), asbytes=True) for i in range(rows)]
             names = [owners[i * length:(i + 1) * length] for i in range(rows)]
             names = [x[np.concatenate([[True], x[1:] != x[:-1]])] for x in names]
             return pa.RecordBatch.from_arrays(
@@ -143,7 +144,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, *, key: i
 
     placed = rows.mapInArrow(place, "slot long, shard long, doc_ids array<long>, ids binary")
     shards = max(1, -(-count // per_shard))
-    written = (placed.repartition(shards, "shard").sortWithinPartitions("slot")
+    written = (placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
                .mapInArrow(write, "slot long, shard long, at long, ids_crc32 long, doc_ids array<long>"))
     return tables.write(written)
 
