@@ -9,6 +9,7 @@ hold consecutive slots as records of one size, so that slot ``s`` lies in shard
 
 from __future__ import annotations
 
+import lzma
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from moodflow.llm.words import mix
 from moodflow.session import fresh_path, ship_package
 
 ROUNDS = 6
+#: Sequences are compressed one by one, as each goes its own way; the settings suit numbers of two bytes.
+PAIRS_OF_BYTES = [{"id": lzma.FILTER_LZMA1, "preset": 1, "lc": 0, "lp": 1, "pb": 1, "dict_size": 1 << 16}]
 
 
 def slots(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -55,15 +58,14 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int) -
     """(part, n, doc_ids, ids): the texts of each input partition, joined and cut to ``length``.
 
     ``end_id`` follows every document and fills up the partition's last sequence. ``ids``
-    are unsigned 16-bit numbers under zstd, as they travel through a shuffle.
+    are unsigned 16-bit numbers, compressed, as they travel through a shuffle.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part, n = worker_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         ids, owners = np.zeros(0, np.uint16), np.zeros(0, np.int64)
-        codec = pa.Codec("zstd", compression_level=6)
 
         def out(rows: int) -> pa.RecordBatch:
-            zipped = [codec.compress(ids[i * length:(i + 1) * length].tobytes(), asbytes=True) for i in range(rows)]
+            zipped = [lzma.compress(ids[i * length:(i + 1) * length].tobytes(), lzma.FORMAT_RAW, filters=PAIRS_OF_BYTES) for i in range(rows)]
             names = [owners[i * length:(i + 1) * length] for i in range(rows)]
             names = [x[np.concatenate([[True], x[1:] != x[:-1]])] for x in names]
             return pa.RecordBatch.from_arrays(
@@ -133,7 +135,7 @@ def write_training_order(docs: DataFrame, tokenizer: str, folder: str, *, key: i
                     finish()
                     shard, own = number, f"{root}/_{number:06d}-{uuid.uuid4().hex}"
                     sink = files.open_output_stream(own)
-                raw = pa.decompress(zipped.as_py(), stride, "zstd", asbytes=True)
+                raw = lzma.decompress(zipped.as_py(), lzma.FORMAT_RAW, filters=PAIRS_OF_BYTES)
                 sink.write(raw)
                 sums.append(zlib.crc32(raw))
             slot = np.asarray(batch.column(0))
