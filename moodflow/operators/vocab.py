@@ -35,13 +35,10 @@ def vocabulary_ids(restricted: DataFrame) -> DataFrame:
 
 def unknown_vector(restricted: DataFrame) -> DataFrame:
     """(n_words, vector): the unweighted mean of the restricted vectors (null when empty)."""
-    agg = restricted.agg(
-        F.count(F.lit(1)).alias("n_words"),
-        Summarizer.mean(array_to_vector("vector")).alias("_mean"),
-    )
-    return agg.select(
-        "n_words",
-        F.when(F.col("n_words") > 0, vector_to_array("_mean")).alias("vector"))
+    # The mean of no vectors is an error, and an empty table has no group.
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector")))
+    one = restricted.groupBy(F.lit("all")).agg(F.count("*").alias("n"), mean.alias("mean"))
+    return one.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n_words"), F.first("mean").alias("vector"))
 
 
 def embedding_table(ids: DataFrame, restricted: DataFrame, unknown: DataFrame,

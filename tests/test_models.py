@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodflow.operators import evaluation as ev
+from moodflow.operators.vocab import unknown_vector
 from moodflow.plans import common, models, training, tuning
 
 
@@ -77,3 +78,9 @@ def test_training_sizes_and_choice_of_settings(spark, sf_small, small_fits):
     tuned = tuning.tune_mlp(spark, sf_small, cfg).collect()
     assert {(r["activation"], r["dropout"]) for r in tuned} == {(a, d) for a in ("relu", "tanh") for d in (0.0, 0.1)}
     assert [r["val_loss"] for r in tuned if r["chosen"]] == [min(r["val_loss"] for r in tuned)]
+
+
+def test_unknown_vector_of_some_words_and_of_none(spark):
+    words = spark.createDataFrame([("a", [1.0, 4.0]), ("b", [3.0, 0.0])], "word string, vector array<double>")
+    assert [tuple(r) for r in unknown_vector(words).collect()] == [(2, [2.0, 2.0])]
+    assert [tuple(r) for r in unknown_vector(words.limit(0)).collect()] == [(0, None)]
