@@ -3,12 +3,13 @@
 A reply quotes what it answers with ``>`` before each line, older text with more of them.
 Quoted passages are matched with the paragraphs that other messages wrote themselves, by a
 hash that ignores case, spacing and punctuation. The message behind the outermost quotes is
-the parent. All steps are SQL expressions and joins.
+the parent; deeper quotes tell apart messages that wrote the same. All steps are SQL
+expressions and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.llm.tables import Tables
@@ -45,18 +46,52 @@ def passages(messages: DataFrame) -> DataFrame:
             .select("id", "depth", F.xxhash64("plain").alias("key"), F.length("plain").alias("size")).distinct())
 
 
-def quotation_links(messages: DataFrame) -> DataFrame:
+def contexts(found: DataFrame) -> DataFrame:
+    """(id, depth, key, size, keys): three hashes of every passage, each with more of what lies deeper.
+
+    The first is the passage alone, the second adds the largest passage one level deeper in
+    the same message, the third also that of two levels deeper.
+    """
+    levels = found.groupBy("id", "depth").agg(F.max(F.struct("size", "key"))["key"].alias("largest"))
+    below = lambda k: levels.select("id", (F.col("depth") - k).alias("depth"), F.col("largest").alias(f"below_{k}"))
+    rows = found.join(below(1), ["id", "depth"], "left").join(below(2), ["id", "depth"], "left")
+    nothing = F.lit(0).cast("long")
+    more = [F.coalesce(f"below_{k}", nothing) for k in (1, 2)]
+    return rows.select("id", "depth", "key", "size", F.array(
+        F.col("key"), F.xxhash64("key", more[0]), F.xxhash64("key", *more)).alias("keys"))
+
+
+def latest_before(events: DataFrame, tables: Tables) -> DataFrame:
+    """``events`` that are no authors, with ``author``: the latest id below their own that wrote their ``hash``.
+
+    ``events`` has id, hash and writes. Rows are cut into blocks of neighbouring ids, so that a
+    hash with very many rows is spread over tasks: the latest author comes from within the
+    block or from the last block before it that has one.
+    """
+    rows = tables.write(events.repartitionByRange("id").withColumn("block", F.spark_partition_id()))
+    blocks = rows.filter("writes").groupBy("hash", "block").agg(F.max("id").alias("latest"))
+    seen = rows.select("hash", "block").distinct().join(blocks, ["hash", "block"], "left")
+    earlier = Window.partitionBy("hash").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    seen = seen.select("hash", "block", F.max("latest").over(earlier).alias("carried"))
+    smaller = Window.partitionBy("hash", "block").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("inside", F.max(F.when(F.col("writes"), F.col("id"))).over(smaller)).filter("not writes")
+    author = F.coalesce("inside", "carried")
+    return inside.join(seen, ["hash", "block"]).withColumn("author", author).filter("author is not null").drop(
+        "block", "inside", "carried", "writes")
+
+
+def quotation_links(messages: DataFrame, tables: Tables) -> DataFrame:
     """(id, parent, size): the message that each message quotes at depth 1, if it is known.
 
-    A passage belongs to the first message (smallest id) that wrote it itself; a message
-    can only answer an earlier one. If several are quoted, the one with the most quoted
-    text is the parent, on a tie the latest.
+    A message can only answer an earlier one. Many messages may have written the same
+    passage. Its author is then the one whose own quotations agree with the deeper quotations
+    of the reply, two levels of them before one; among equals the latest. If several
+    messages are quoted, the one with the most quoted text is the parent, on a tie the latest.
     """
-    found = passages(messages)
-    # One row for each passage, however many messages repeat it.
-    written = found.filter("depth = 0").groupBy("key").agg(F.min("id").alias("author"))
-    answered = (found.filter("depth = 1").join(written, "key").filter("author < id").groupBy("id", "author")
-                .agg(F.sum("size").alias("size")))
+    found = contexts(tables.write(passages(messages))).filter("depth <= 1")
+    events = found.select("id", (F.col("depth") == 0).alias("writes"), "key", "size", F.posexplode("keys").alias("agrees", "hash"))
+    authors = latest_before(events, tables).groupBy("id", "key", "size").agg(F.max(F.struct("agrees", "author"))["author"].alias("author"))
+    answered = authors.groupBy("id", "author").agg(F.sum("size").alias("size"))
     best = answered.groupBy("id").agg(F.max(F.struct("size", "author")).alias("best"))
     return best.select("id", F.col("best.author").alias("parent"), F.col("best.size").alias("size"))
 
@@ -72,16 +107,17 @@ def conversations(messages: DataFrame, *, id_col: str = "message_id", text_col:
     """
     tables = Tables(messages.sparkSession, "quotations")
     messages = messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    links = tables.write(quotation_links(messages))
+    links = tables.write(quotation_links(messages, tables))
     up = tables.write(links.select("id", F.col("parent").alias("top"), F.lit(1).alias("level")))
     while True:
         further = up.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("level").alias("more"))
         step = tables.write(up.join(further, "top", "left").select(
             "id", F.coalesce("next", "top").alias("top"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
             F.col("next").isNotNull().alias("moved")))
+        tables.drop(up)
+        up = step.drop("moved")
         if step.filter("moved").isEmpty():
             break
-        up = step.drop("moved")
     own = F.transform(F.filter(quoted_lines(F.col("text")), lambda x: x["depth"] == 0), lambda x: x["line"])
     return (messages.join(links.select("id", "parent"), "id", "left").join(up, "id", "left")
             .select("id", F.coalesce("top", "id").alias("thread_id"), "parent", F.coalesce("level", F.lit(0)).alias("level"),

@@ -1,5 +1,7 @@
 """The vector join against all pairs, and threads rebuilt from quotations (messages are made up)."""
 
+import random
+
 import numpy as np
 
 from moodflow.llm.near_vectors import near_vector_groups
@@ -41,3 +43,40 @@ def test_threads(spark):
                    4: (1, 2, 2, "Too late."), 5: (5, None, 0, "Hello"), 6: (6, None, 0, ""), 7: (7, None, 0, ""),
                    8: (8, None, 0, "Shall we meet?\nOn Monday?"), 9: (1, 3, 3, "Good")}
     assert conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_parents_equal_a_plain_search(spark):
+    """Few different passages, so most were written by several messages (all made up)."""
+    pick = random.Random(5)
+    said = ["yes", "no way", "see you there", "which one do you mean", "ok"]
+    mails = {}
+    for i in range(150):
+        levels = [[pick.choice(said)] + pick.sample(said, pick.choice([0, 0, 1]))]
+        if mails and pick.random() < 0.8:
+            levels += mails[pick.choice(list(mails))][:pick.choice([1, 2, 2, 3])]
+        mails[i * 3] = [list(dict.fromkeys(x)) for x in levels]
+    largest = lambda levels, d: max(((len(p.replace(" ", "")), p) for p in levels[d]), key=lambda x: x[0]) if d < len(levels) else None
+
+    def parent(i):
+        levels, quoted = mails[i], {}
+        for p in levels[1] if len(levels) > 1 else ():
+            wrote = [(j, x) for j, x in mails.items() if j < i and p in x[0]]
+            agrees = lambda x: 0 if largest(x, 1) != largest(levels, 2) else 1 if largest(x, 2) != largest(levels, 3) else 2
+            if wrote:
+                author = max((agrees(x), j) for j, x in wrote)[1]
+                quoted[author] = quoted.get(author, 0) + len(p.replace(" ", ""))
+        return max((size, j) for j, size in quoted.items())[1] if quoted else None
+
+    text = lambda levels: "\n\n".join("> " * d + p + "\n" + "> " * d for d, x in enumerate(levels) for p in x)
+    frame = spark.createDataFrame([(i, text(x)) for i, x in mails.items()], "message_id long, text string")
+    got = {r["id"]: r["parent"] for r in conversations(frame.repartition(6)).collect()}
+    assert got == {i: parent(i) for i in mails}
+    assert len({x for x in got.values()}) > 20
+
+
+def test_a_copied_message_gets_its_own_replies(spark):
+    rows = [(1, "Who comes?"), (2, "> Who comes?\n\nI do."), (3, "Who comes?"), (4, "> Who comes?\n\nNot me."),
+            (5, "> > Who comes?\n> Not me.\n\nA pity."), (6, "> I do.\n>\n> > Who comes?\n\nGood.")]
+    got = {r["id"]: (r["thread_id"], r["parent"]) for r in conversations(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2)}
