@@ -2,7 +2,8 @@
 
 A notice with at most ``k`` edits leaves one of ``k + 1`` pieces of it untouched. The
 pieces are looked up exactly in the text's words; only around a hit does the ``regex``
-library search for the whole notice with bounded errors.
+library search for the whole notice with bounded errors. The words that name the licence
+must be right, or one short name would pass for another.
 """
 
 from __future__ import annotations
@@ -21,17 +22,24 @@ from moodflow.session import ship_package
 
 #: Phrases whose words must stand side by side, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Notices that may hold errors, and their labels.
+#: Notices that may hold errors: their label, and the words that name the licence, which may not.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache",
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person": "mit",
-    "licensed under the gnu general public license": "gpl",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "subject to the terms of the mozilla public license": "mpl",
-    "redistribution and use in source and binary forms": "bsd",
-    "licensed under a creative commons attribution": "cc-by",
-    "released into the public domain": "public-domain",
+    "licensed under the apache license version 2 0": ("apache", "apache"),
+    "released under the mit license": ("mit", "mit"),
+    "licensed under the mit license": ("mit", "mit"),
+    "permission is hereby granted free of charge to any person": ("mit", "free of charge"),
+    "licensed under the gnu general public license": ("gpl", "general public"),
+    "licensed under the gnu lesser general public license": ("lgpl", "lesser general public"),
+    "licensed under the gnu affero general public license": ("agpl", "affero general public"),
+    "subject to the terms of the mozilla public license": ("mpl", "mozilla"),
+    "released under the mpl license": ("mpl", "mpl"),
+    "licensed under the eclipse public license": ("epl", "eclipse"),
+    "distributed under the boost software license": ("boost", "boost"),
+    "redistribution and use in source and binary forms": ("bsd", "source and binary"),
+    "released under the bsd license": ("bsd", "bsd"),
+    "permission to use copy modify and or distribute this software": ("isc", "copy modify"),
+    "licensed under a creative commons attribution": ("cc-by", "creative commons attribution"),
+    "released into the public domain": ("public-domain", "public domain"),
 }
 #: One edit is allowed for so many characters of a notice.
 CHARS_PER_EDIT = 12
@@ -67,7 +75,7 @@ def notice_places(text: bytes, edges: list[int]) -> Iterator[tuple[int, int, str
 
     ``edges`` are where its documents begin, and its length; no notice crosses them.
     """
-    for notice, label in NOTICES.items():
+    for notice, (label, name) in NOTICES.items():
         pattern, edits, pieces = compiled(notice)
         # Where the notice would begin, and the last piece that says so.
         hits: dict[int, int] = {}
@@ -80,7 +88,7 @@ def notice_places(text: bytes, edges: list[int]) -> Iterator[tuple[int, int, str
             doc = max(bisect_right(edges, at), 1)
             match = pattern.search(text, max(edges[doc - 1], reached, begin - edits),
                                    min(edges[doc] - 1, begin + len(notice) + 2 * edits))
-            if match:
+            if match and b" %s " % name.encode() in b" %s " % match[0]:
                 yield match.start(), match.end(), label, 1 - sum(match.fuzzy_counts) / len(notice)
                 reached = match.end()
 

@@ -97,3 +97,12 @@ def test_notices_side_by_side(spark):
         spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()}
     runs = lambda n: [(5 * k, 5 * k + 4, "mit") for k in range(n)]
     assert got == {i: runs(1) for i in range(6)} | {6: runs(3), 7: runs(2), 8: [], 9: []}
+
+
+def test_a_licence_name_allows_no_edit(spark):
+    docs = [(1, "Released under the MPL license."), (2, "Relased under the MIT lisense."), (3, "Released under the NIT license."),
+            (4, "Licensed under the GNU Affero General Public License"), (5, "Licenced under a Creative Commons Attribution"), (6, "x " * 200_000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r["id"]: r["labels"] for r in licence_notices(frame).collect()} == {
+        1: "mpl", 2: "mit", 3: "", 4: "agpl,gpl", 5: "cc-by", 6: ""}
+    assert licence_notices(frame.limit(0)).count() == 0
