@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 #: Lines of up to so many characters need the full share; one of twice the length needs half of it.
 CHANCE_CHARS = 40
+#: What is stripped from both ends of a line; texts may have carriage returns before line feeds.
+WHITE_SPACE = " \t\r\v\f\u00a0"
+
+
+def stripped(line: Column) -> Column:
+    return F.trim(line, F.lit(WHITE_SPACE))
 
 
 def trimmed_lines(text: Column) -> Column:
     """Every line without its outer white space, but for blank ones."""
-    return F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(F.split(text, "\n"), stripped), lambda x: x != "")
 
 
 def line_keys(text: Column) -> Column:
@@ -58,8 +64,8 @@ def drop_site_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     marks = marks.select(F.col("id").alias("frame_id"), F.col("site").alias("frame_site"), "frame_lines")
     both = docs.join(marks, [docs[a] == marks[b] for a, b in keys.items()], "left")
     lines = F.split(docs[text_col], "\n")
-    kept = F.filter(lines, lambda x: ~F.array_contains(marks["frame_lines"], F.xxhash64(F.trim(x))))
-    some = marks["frame_lines"].isNotNull() & F.exists(kept, lambda x: F.trim(x) != "")
+    kept = F.filter(lines, lambda x: ~F.array_contains(marks["frame_lines"], F.xxhash64(stripped(x))))
+    some = marks["frame_lines"].isNotNull() & F.exists(kept, lambda x: stripped(x) != "")
     text = F.when(some, F.array_join(kept, "\n")).otherwise(docs[text_col]).alias(text_col)
     dropped = F.when(some, F.size(lines) - F.size(kept)).otherwise(0).alias("n_dropped")
     return both.select(*(text if c == text_col else docs[c] for c in docs.columns if c != "n_dropped"), dropped)
