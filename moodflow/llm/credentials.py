@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodflow.llm.tables import Tables
+
 #: (kind, role, pattern, group that must be long enough, its least length). Order matters in reports.
 STRONG = [
     ("assign", "secret", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -60,17 +62,17 @@ def parts(docs: DataFrame) -> DataFrame:
 def linked_parts(found: DataFrame, scope: int) -> DataFrame:
     """The weak parts that have all their complements within ``scope`` characters.
 
-    An interval join on scope-wide bins: each bin keeps one first and one last place per
-    role, which decide for the bins beside it. Its size is thus the number of parts.
+    An interval join on scope-wide bins, between starts. A complement must not overlap the
+    part, or characters that match two patterns would complete themselves. Matches of one
+    pattern never overlap, so a bin holds a bounded number of parts, however long the text.
     """
     role = F.element_at(F.array(*(F.lit(k[1]) for k in KINDS)), F.col("kind") + 1)
     at = found.withColumn("role", role).withColumn("bin", F.floor(F.col("start") / scope))
-    bins = at.groupBy("id", "bin", "role").agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    bins = bins.select("id", F.col("bin").alias("near"), F.col("role").alias("other"), "low", "high")
-    weak = at.filter(F.col("kind") >= len(STRONG)).withColumn("near", F.explode(F.expr("sequence(bin - 1, bin + 1)")))
-    close = ((F.col("near") == F.col("bin")) | ((F.col("near") < F.col("bin")) & (F.col("high") >= F.col("start") - scope))
-             | ((F.col("near") > F.col("bin")) & (F.col("low") <= F.col("start") + scope)))
-    met = weak.join(bins, ["id", "near"]).filter(close).groupBy("id", "kind", "start", "stop", "role").agg(
+    weak = at.filter(F.col("kind") >= len(STRONG))
+    other = at.select("id", F.explode(F.expr("sequence(bin - 1, bin + 1)")).alias("bin"), F.col("role").alias("other"),
+                      F.col("start").alias("from"), F.col("stop").alias("to"))
+    beside = (F.abs(F.col("from") - F.col("start")) <= scope) & ((F.col("to") <= F.col("start")) | (F.col("from") >= F.col("stop")))
+    met = weak.join(other, ["id", "bin"]).filter(beside).groupBy("id", "kind", "start", "stop", "role").agg(
         F.collect_set("other").alias("others"))
     needs = F.coalesce(*(F.when(F.col("role") == r, F.array(*map(F.lit, c))) for r, c in COMPLEMENTS.items()))
     return met.filter(F.size(F.array_except(needs, "others")) == 0).select("id", "kind", "start", "stop")
@@ -82,6 +84,8 @@ def credential_spans(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     ``kind`` is a place in KINDS; positions count characters, ``stop`` is exclusive. Null
     and empty texts have none. Ids must be unique, but for exact copies of a row.
     """
-    found = parts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    # Written, so that the patterns run once.
+    found = Tables(docs.sparkSession, "credentials").write(
+        parts(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))))
     spans = found.filter(F.col("kind") < len(STRONG)).union(linked_parts(found, scope))
     return spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "stop"))).alias("spans"))
