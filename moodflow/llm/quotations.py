@@ -22,10 +22,10 @@ INTRODUCTION = r"(?i)^[ \t>]*(on|am|le|el)\b.{0,200}\b(wrote|schrieb|écrit|escr
 def quoted_lines(text: Column) -> Column:
     """An array of (depth, line): how many quote marks a line has, and the line without them."""
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), lambda x: ~x.rlike(INTRODUCTION))
-    marks = lambda x: F.regexp_extract(x, QUOTE, 1)
-    return F.transform(lines, lambda x: F.struct(
-        F.length(F.regexp_replace(marks(x), "[^>]", "")).alias("depth"),
-        F.when(marks(x) != "", F.regexp_extract(x, QUOTE, 2)).otherwise(x).alias("line")))
+    marked = F.transform(lines, lambda x: F.struct(F.regexp_extract(x, QUOTE, 1).alias("marks"), x.alias("line")))
+    return F.transform(marked, lambda x: F.struct(
+        F.length(F.regexp_replace(x["marks"], "[^>]", "")).alias("depth"),
+        F.when(x["marks"] != "", F.regexp_extract(x["line"], QUOTE, 2)).otherwise(x["line"]).alias("line")))
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def passages(messages: DataFrame) -> DataFrame:
     paragraph's letters and digits; ``size`` counts them. Those without any are left out.
     """
     mark = "\x1e"
-    lines = F.transform(quoted_lines(F.col("text")), lambda x: F.struct(x["depth"].alias("depth"), F.translate(x["line"], mark, " ").alias("line")))
+    # A column of its own, as it is read once for each depth.
+    messages = messages.select("id", quoted_lines(F.translate("text", mark, " ")).alias("lines"))
+    lines = F.col("lines")
     # Each line becomes "depth mark line"; a paragraph is then a run of lines with an equal start.
     depths = F.array_distinct(F.transform(lines, lambda x: x["depth"]))
     cut = F.transform(depths, lambda d: F.struct(d.alias("depth"), F.array_join(F.transform(
@@ -96,28 +98,37 @@ def quotation_links(messages: DataFrame, tables: Tables) -> DataFrame:
     return best.select("id", F.col("best.author").alias("parent"), F.col("best.size").alias("size"))
 
 
+def thread_starts(links: DataFrame, tables: Tables) -> DataFrame:
+    """(id, top, level): the message that opens each reply's thread, and how many replies lie between.
+
+    Every step doubles the distance that a message looks up its thread, so long threads take
+    few steps, and only messages that have not reached the start take part in the next one.
+    """
+    replies = links.select(F.col("id").alias("parent"), F.lit(False).alias("starts"))
+    step = tables.write(links.join(replies, "parent", "left").select(
+        "id", F.col("parent").alias("top"), F.lit(1).alias("level"), F.coalesce("starts", F.lit(True)).alias("done")))
+    finished = step.filter("done")
+    while not step.filter("not done").isEmpty():
+        rest = step.filter("not done")
+        further = finished.union(rest).select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("level").alias("more"), "done")
+        step = tables.write(rest.drop("done").join(further, "top").select(
+            "id", F.col("next").alias("top"), (F.col("level") + F.col("more")).alias("level"), "done"))
+        finished = finished.union(step.filter("done"))
+    return finished.drop("done")
+
+
 def conversations(messages: DataFrame, *, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """(id, thread_id, parent, level, body) of every message; a thread in reply order is
     ordered by level and id.
 
     ``body`` is the message without quotations and their introductions. A message that
     quotes nothing known opens a thread. Null texts have an empty body. Ids must be
-    unique, not null and in order of time. Roots are found by doubling the distance that
-    each message looks up its thread, so long threads take few steps.
+    unique, not null and in order of time.
     """
     tables = Tables(messages.sparkSession, "quotations")
     messages = messages.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     links = tables.write(quotation_links(messages, tables))
-    up = tables.write(links.select("id", F.col("parent").alias("top"), F.lit(1).alias("level")))
-    while True:
-        further = up.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("level").alias("more"))
-        step = tables.write(up.join(further, "top", "left").select(
-            "id", F.coalesce("next", "top").alias("top"), (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
-            F.col("next").isNotNull().alias("moved")))
-        tables.drop(up)
-        up = step.drop("moved")
-        if step.filter("moved").isEmpty():
-            break
+    up = thread_starts(links, tables)
     own = F.transform(F.filter(quoted_lines(F.col("text")), lambda x: x["depth"] == 0), lambda x: x["line"])
     return (messages.join(links.select("id", "parent"), "id", "left").join(up, "id", "left")
             .select("id", F.coalesce("top", "id").alias("thread_id"), "parent", F.coalesce("level", F.lit(0)).alias("level"),

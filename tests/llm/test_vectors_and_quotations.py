@@ -80,3 +80,9 @@ def test_a_copied_message_gets_its_own_replies(spark):
     got = {r["id"]: (r["thread_id"], r["parent"]) for r in conversations(
         spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert got == {1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 2)}
+
+
+def test_a_long_thread_keeps_its_order(spark):
+    rows = [(0, "part 0")] + [(i, f"> part {i - 1}\n\npart {i}") for i in range(1, 70)]
+    got = conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["id"]: (r["thread_id"], r["level"]) for r in got} == {i: (0, i) for i in range(70)}
