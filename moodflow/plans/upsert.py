@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moodflow.operators.posts_reports import keep_latest
 from moodflow.plans import common
-from moodflow.session import input_state, path_exists, stable_key, work_path
+from moodflow.session import path_exists, stable_key, work_path
 from moodflow.sources.posts import POST_COLUMNS
 
 
@@ -56,6 +56,10 @@ def apply_increments(spark: SparkSession, export: DataFrame, target_dir: str,
 
 
 def upsert_posts(spark: SparkSession, data_dir: str, increment_rows: int = 100_000) -> DataFrame:
-    """Apply what is new in the training export to the post table kept for its folder."""
-    posts = common.posts(spark, data_dir)
-    return apply_increments(spark, posts, work_path(spark, "upsert", stable_key(input_state(posts))), increment_rows)
+    """Apply what is new in the training export to the post table kept for its folder.
+
+    The table belongs to the folder's path, so a grown export adds only its new lines. Lines
+    already applied are not read again: an export with other content needs a folder of its own.
+    """
+    return apply_increments(spark, common.posts(spark, data_dir), work_path(spark, "upsert", stable_key(data_dir.rstrip("/"))),
+                            increment_rows)
