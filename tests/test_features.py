@@ -1,8 +1,10 @@
 """Vocabulary, embedding table, pooling and id sequences on a hand-traced example,
 plus the evaluation examples and ordering laws."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodflow.operators import evaluation as ev
 from moodflow.operators import features as feat
@@ -180,3 +182,22 @@ def test_rank_by_order_matches_sorted(spark):
     got = {r["stem"]: r["rank"] for r in ranked.collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0].encode("utf-8")))
     assert got == {stem: i for i, (stem, _) in enumerate(ordered)}
+
+
+def test_common_vectors_do_not_travel_with_the_blocks(spark, monkeypatch):
+    """With many blocks, the most frequent words' vectors are shared; means stay the same."""
+    from moodflow.operators import blocks
+
+    monkeypatch.setattr(blocks, "COMMON_ITEMS", 3)
+    words = [f"w{i}" for i in range(9)]
+    texts = [(i, [words[i % 2], words[0], words[i % 9], "none"]) for i in range(400)] + [(400, None)]
+    rows = spark.createDataFrame(texts, "row_id long, tokens array<string>")
+    table = spark.createDataFrame([(w, [float(i), 1.0]) for i, w in enumerate(words)], "item string, vector array<double>")
+    dealt = rows.selectExpr("row_id % 4 as block", "tokens as items")
+    assert "w0" in blocks.common_vectors(dealt, table)["item"].to_pylist()
+    assert blocks.common_vectors(dealt, table).num_rows <= 3
+    total = lambda places, sizes, vectors: np.add.reduceat(vectors[places], np.cumsum(sizes) - sizes, axis=0)
+    field = T.StructField("total", T.ArrayType(T.DoubleType()))
+    found = blocks.map_with_vectors(rows, ["row_id"], "tokens", table, 2, total, field, block_rows=5).collect()
+    want = {i: t and [float(sum(words.index(w) for w in t[:3])), 3.0] for i, t in texts}
+    assert {r["row_id"]: r["total"] for r in found} == want
