@@ -201,3 +201,12 @@ def test_common_vectors_do_not_travel_with_the_blocks(spark, monkeypatch):
     found = blocks.map_with_vectors(rows, ["row_id"], "tokens", table, 2, total, field, block_rows=5).collect()
     want = {i: t and [float(sum(words.index(w) for w in t[:3])), 3.0] for i, t in texts}
     assert {r["row_id"]: r["total"] for r in found} == want
+
+
+def test_tokens_get_the_vector_of_their_stem(spark):
+    tokens = spark.createDataFrame([(1, 0, "days"), (1, 1, "none"), (2, 0, "day")], "line_no long, pos int, token string")
+    stems = spark.createDataFrame([("days", "day"), ("day", "day"), ("none", "none")], "token string, stem string")
+    vectors = spark.createDataFrame([("day", [3.0, 1.0])], "word string, vector array<double>")
+    got = {(r["line_no"], r["pos"]): (r["stem"], r["hit"], r["vector"]) for r in
+           feat.lookup_vectors(tokens, stems, vectors, 2).collect()}
+    assert got == {(1, 0): ("day", True, [3.0, 1.0]), (1, 1): ("none", False, [0.0, 0.0]), (2, 0): ("day", True, [3.0, 1.0])}
