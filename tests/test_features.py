@@ -184,6 +184,20 @@ def test_rank_by_order_matches_sorted(spark):
     assert got == {stem: i for i, (stem, _) in enumerate(ordered)}
 
 
+def test_lookups_shuffle_no_row_per_position(spark):
+    table = spark.createDataFrame([(i, [float(i)] * 200) for i in range(3)], "token_id int, vector array<double>")
+    seqs = spark.createDataFrame([(1, [0, 2, 2]), (2, [1, 0, 7])], "line_no long, token_ids array<int>")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = feat.embed_sequences(seqs, table, ["line_no"])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        got = {(r["line_no"], r["pos"]): r["vector"] and r["vector"][0] for r in found.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {(1, 0): 0.0, (1, 1): 2.0, (1, 2): 2.0, (2, 0): 1.0, (2, 1): 0.0, (2, 2): None}
+
+
 def test_common_vectors_do_not_travel_with_the_blocks(spark, monkeypatch):
     """With many blocks, the most frequent words' vectors are shared; means stay the same."""
     from moodflow.operators import blocks
