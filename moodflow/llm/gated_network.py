@@ -39,7 +39,7 @@ def windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     rows = np.repeat(np.arange(len(n)), n)
     first = words.row_words[rows] + (np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)) * STEP
     at = first + np.arange(WINDOW)[:, None]
-    return rows, np.where(at < words.row_words[rows + 1], at, -1)
+    return rows, np.where(at < words.row_words[rows + 1], at, -1).astype(np.int32)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -128,10 +128,11 @@ class Network:
         w = self.weights
         return w["words"][word_rows] + w["chars"][char_rows[0]] + w["chars"][char_rows[1]]
 
-    def score(self, x: np.ndarray, at: np.ndarray, some: int = 4096) -> np.ndarray:
-        """Logits of all windows ``at`` over the word vectors ``x``."""
+    def score(self, word_rows: np.ndarray, char_rows: np.ndarray, at: np.ndarray, some: int = 1024) -> np.ndarray:
+        """Logits of all windows ``at`` over words with these table rows; only ``some`` windows have vectors at a time."""
         parts = [at[:, i:i + some] for i in range(0, at.shape[1], some)]
-        return np.concatenate([np.zeros(0, np.float32), *(self.forward(x[p], p >= 0)[0] for p in parts)])
+        return np.concatenate([np.zeros(0, np.float32), *(
+            self.forward(self.vectors(word_rows[p], char_rows[:, p]), p >= 0)[0] for p in parts)])
 
 
 class Adam:

@@ -25,6 +25,8 @@ TRAIN_TEXTS = 1500
 #: Words in fewer training texts than this are known by their characters only.
 LEAST_TEXTS = 4
 PICKS, STEPS, BATCH = 8, 80, 64
+#: Bytes of training texts that are cut into words at a time; temporary arrays are many times as large.
+FIT_BYTES = 1 << 17
 #: Share of a window's words that a training step leaves out, lest the network learns texts by heart.
 LEFT_OUT = 0.3
 #: Words with log-odds below this start without a meaning of their own.
@@ -35,37 +37,43 @@ TABLE_RATE = 0.1
 DRAWN_BACK = 0.003
 
 
+def telling_words(hashes: np.ndarray, at: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that stand in enough texts, and the meaning that each starts with."""
+    # Texts in which each word stands, by class.
+    owner = np.zeros(len(hashes), np.int64)
+    owner[at[at >= 0]] = np.broadcast_to(rows, at.shape)[at >= 0]
+    known, code = np.unique(hashes, return_inverse=True)
+    pairs = np.unique(code * np.int64(len(toxic)) + owner)
+    word, bad = pairs // len(toxic), toxic[pairs % len(toxic)] == 1
+    yes, no = (np.bincount(word[x], minlength=len(known)) for x in (bad, ~bad))
+    often = yes + no >= LEAST_TEXTS
+    # Log-odds with a prior of two texts at the overall rate, so that chance says little about rare words.
+    rate = toxic.mean()
+    odds = np.log((yes + 2 * rate) / (no + 2 * (1 - rate))) - np.log(rate / (1 - rate))
+    order = np.argsort(odds[often], kind="stable")
+    return known[often][order], (odds[often][order] - LEAST_ODDS).clip(0, 3).astype(np.float32)
+
+
 def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network | None:
     """Train on whole texts with labels 0 and 1; None if a class has no text with words."""
     hashes, chars, at, rows = [], [], [], []
     words_so_far = rows_so_far = 0
-    for words in find_words(pa.array(texts, pa.string()), ALNUM):
+    for words in find_words(pa.array(texts, pa.string()), ALNUM, FIT_BYTES):
         h, c = word_inputs(words)
         r, a = windows(words)
         hashes.append(h)
         chars.append(c)
-        at.append(np.where(a >= 0, a + words_so_far, -1))
+        at.append(np.where(a >= 0, a + np.int32(words_so_far), np.int32(-1)))
         rows.append(r + rows_so_far)
         words_so_far, rows_so_far = words_so_far + len(h), rows_so_far + len(words.counts)
     if not rows or len(set(toxic[np.unique(np.concatenate(rows))])) < 2:
         return None
     hashes, chars, at, rows = np.concatenate(hashes), np.concatenate(chars, 1), np.concatenate(at, 1), np.concatenate(rows)
-    # Texts in which each word stands, by class.
-    owner = np.zeros(len(hashes), np.int64)
-    owner[at[at >= 0]] = np.broadcast_to(rows, at.shape)[at >= 0]
-    known, code = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(code * np.int64(len(texts)) + owner)
-    word, bad = pairs // len(texts), toxic[pairs % len(texts)] == 1
-    yes, no = (np.bincount(word[x], minlength=len(known)) for x in (bad, ~bad))
-    often = yes + no >= LEAST_TEXTS
-    # Log-odds with a prior of two texts at the overall rate, so that chance says little about rare words.
-    rate = toxic.mean()
-    odds = np.log((yes + 2 * rate) / (no + 2 * (1 - rate))) - np.log(rate / (1 - rate))
-    order = np.argsort(odds[often], kind="stable")
-    network = Network(known[often][order], (odds[often][order] - LEAST_ODDS).clip(0, 3).astype(np.float32), seed)
+    network = Network(*telling_words(hashes, at, rows, toxic), seed)
 
     pick, adam = np.random.default_rng(seed), Adam(network.weights, 0.01)
-    word_rows = network.word_rows(hashes)
+    word_rows = network.word_rows(hashes).astype(np.int32)
+    del hashes
     began = {"words": network.weights["words"].copy(), "chars": np.float32(0)}
     # The first pick goes by the words' own log-odds.
     logits = np.where(at >= 0, network.weights["words"][word_rows[at], 0], 0).sum(0) - 0.5
@@ -89,7 +97,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network |
             adam.update(slopes)
             for k, first in began.items():
                 network.weights[k] -= DRAWN_BACK * (network.weights[k] - first)
-        logits = network.score(network.vectors(word_rows, chars), at)
+        logits = network.score(word_rows, chars, at)
     return network
 
 
@@ -117,7 +125,7 @@ def toxicity_scores(docs: DataFrame, network: Network | None, *, id_col: str = "
                 if model is not None and len(words.starts):
                     hashes, chars = word_inputs(words)
                     rows, at = windows(words)
-                    logits = model.score(model.vectors(model.word_rows(hashes), chars), at)
+                    logits = model.score(model.word_rows(hashes), chars, at)
                     np.maximum.at(worst, rows, sigmoid(logits))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first_row, len(worst)), pa.array(worst)],
                                                  ["id", "score"])

@@ -73,9 +73,9 @@ def text_chunks(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         row = end
 
 
-def find_words(column: pa.Array, word_bytes: np.ndarray) -> Iterator[Words]:
+def find_words(column: pa.Array, word_bytes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
     """The words (longest runs of ``word_bytes``) of every text, with A-Z in lower case."""
-    for row, data, offsets in text_chunks(column):
+    for row, data, offsets in text_chunks(column, chunk_bytes):
         data = LOWER[data]
         inside = word_bytes[data]
         breaks = np.zeros(len(data) + 1, bool)
@@ -91,7 +91,7 @@ def word_hashes(words: Words) -> np.ndarray:
     """A 64-bit hash of every word's bytes, from one running polynomial over the chunk."""
     n = len(words.data)
     if len(_powers[0]) < n + 1:
-        size = max(n + 1, CHUNK_BYTES)
+        size = max(n + 1, min(2 * n, CHUNK_BYTES))
         _powers[0] = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BASE)]))
         _powers[1] = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, _BASE_INVERSE)]))
     running = np.zeros(n + 1, np.uint64)

@@ -2,10 +2,12 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
+from moodflow.llm import toxicity
 from moodflow.llm.gated_network import SIZE, Network
 from moodflow.llm.licences import PHRASES, licence_notices
 from moodflow.llm.toxicity import fit, toxicity_scores
@@ -106,3 +108,17 @@ def test_a_licence_name_allows_no_edit(spark):
     assert {r["id"]: r["labels"] for r in licence_notices(frame).collect()} == {
         1: "mpl", 2: "mit", 3: "", 4: "agpl,gpl", 5: "cc-by", 6: ""}
     assert licence_notices(frame.limit(0)).count() == 0
+
+
+def test_memory_of_a_fit_is_little_beyond_its_texts(monkeypatch):
+    monkeypatch.setattr(toxicity, "PICKS", 1)
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randint(1, 5000)}" for _ in range(1000)) for _ in range(400)]
+    tracemalloc.start()
+    try:
+        assert fit(texts, np.arange(400) % 2) is not None
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 << 20
