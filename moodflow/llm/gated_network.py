@@ -128,7 +128,7 @@ class Network:
         w = self.weights
         return w["words"][word_rows] + w["chars"][char_rows[0]] + w["chars"][char_rows[1]]
 
-    def score(self, word_rows: np.ndarray, char_rows: np.ndarray, at: np.ndarray, some: int = 1024) -> np.ndarray:
+    def score(self, word_rows: np.ndarray, char_rows: np.ndarray, at: np.ndarray, some: int = 4096) -> np.ndarray:
         """Logits of all windows ``at`` over words with these table rows; only ``some`` windows have vectors at a time."""
         parts = [at[:, i:i + some] for i in range(0, at.shape[1], some)]
         return np.concatenate([np.zeros(0, np.float32), *(

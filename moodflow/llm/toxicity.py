@@ -27,6 +27,8 @@ LEAST_TEXTS = 4
 PICKS, STEPS, BATCH = 8, 80, 64
 #: Bytes of training texts that are cut into words at a time; temporary arrays are many times as large.
 FIT_BYTES = 1 << 17
+#: Windows that a fit scores at a time.
+FIT_WINDOWS = 1024
 #: Share of a window's words that a training step leaves out, lest the network learns texts by heart.
 LEFT_OUT = 0.3
 #: Words with log-odds below this start without a meaning of their own.
@@ -97,7 +99,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 1) -> Network |
             adam.update(slopes)
             for k, first in began.items():
                 network.weights[k] -= DRAWN_BACK * (network.weights[k] - first)
-        logits = network.score(word_rows, chars, at)
+        logits = network.score(word_rows, chars, at, FIT_WINDOWS)
     return network
 
 
