@@ -1,6 +1,7 @@
 """Structured Streaming jobs over post exports arriving as files.
 
-Exports land as Parquet files in a folder (one or more files per delivery);
+Exports land as Parquet files in a folder (one or more files per delivery;
+``files_per_batch`` is to match, so that a delivery is one micro-batch);
 every job reads that folder with ``readStream`` and a fixed schema, keeps its
 progress in a checkpoint folder, and writes results so that a stop and restart
 neither loses nor repeats rows:
@@ -64,7 +65,7 @@ def read_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, dim: int,
-                 params: dict, out_dir: str, checkpoint: str) -> None:
+                 params: dict, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Score arriving posts with the perceptron; predictions land per micro-batch."""
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
@@ -75,7 +76,7 @@ def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, dim:
         out = probs.withColumn("predicted", predicted())
         out.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    writer = (posts_stream(spark, landing_dir).writeStream.foreachBatch(score_batch)
+    writer = (posts_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(score_batch)
               .option("checkpointLocation", checkpoint))
     _run(writer)
 
@@ -85,14 +86,14 @@ def score_stream(spark: SparkSession, landing_dir: str, vectors: DataFrame, dim:
 
 
 def hourly_sentiment_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                            checkpoint: str) -> None:
+                            checkpoint: str, files_per_batch: int = 1) -> None:
     """Hourly polarity counts kept up to date; late rows update their own hour.
 
     The aggregation runs in update mode with no watermark, so state holds one
     row per hour seen (bounded by the time span, not the row count). Each
     micro-batch writes the new totals of the hours it changed.
     """
-    rows = posts_stream(spark, landing_dir).select(
+    rows = posts_stream(spark, landing_dir, files_per_batch).select(
         local_hour(post_timestamp("date")).alias("hour"), "polarity").filter(
         F.col("hour").isNotNull())
     counts = rows.groupBy("hour").agg(*polarity_counts(rows))
@@ -116,9 +117,10 @@ def latest_counts(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
 
 
 def windowed_sentiment_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                              checkpoint: str, watermark: str = "24 hours") -> None:
+                              checkpoint: str, watermark: str = "24 hours",
+                              files_per_batch: int = 1) -> None:
     """Hourly windows emitted once, after the watermark passes; later rows are dropped."""
-    rows = posts_stream(spark, landing_dir).select(
+    rows = posts_stream(spark, landing_dir, files_per_batch).select(
         post_timestamp("date").alias("ts"), "polarity").filter(F.col("ts").isNotNull())
     counts = (rows.withWatermark("ts", watermark)
               .groupBy(F.window("ts", "1 hour").alias("w"))
@@ -138,7 +140,7 @@ def windowed_sentiment_stream(spark: SparkSession, landing_dir: str, out_dir: st
 # De-duplication by id
 
 
-def dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str) -> None:
+def dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Append the first line of each new id; the written table is the set of seen ids.
 
     Files arrive in line order, so within a micro-batch the smallest line of an
@@ -158,7 +160,7 @@ def dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
             first = first.join(seen, "id", "left_anti")
         first.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    writer = (posts_stream(spark, landing_dir).writeStream.foreachBatch(dedupe_batch)
+    writer = (posts_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(dedupe_batch)
               .option("checkpointLocation", checkpoint))
     _run(writer)
 
@@ -168,7 +170,7 @@ def dedupe_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoin
 
 
 def stem_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                      checkpoint: str) -> None:
+                      checkpoint: str, files_per_batch: int = 1) -> None:
     """Per micro-batch stem occurrence and document counts of labelled posts.
 
     Each row arrives in exactly one batch, so per-batch counts add up to the
@@ -183,7 +185,7 @@ def stem_count_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         per_post.groupBy("stem").agg(F.sum("k").alias("n"), F.count("*").alias("docs")).write.mode(
             "overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    writer = (posts_stream(spark, landing_dir).writeStream.foreachBatch(count_batch)
+    writer = (posts_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(count_batch)
               .option("checkpointLocation", checkpoint))
     _run(writer)
 
